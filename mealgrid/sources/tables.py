@@ -138,3 +138,9 @@ def scan_keys(spark: SparkSession, source: "str | Tables",
               table: str = "delivery_orders") -> DataFrame:
     """All ids of one table, one row per stored row, left distributed."""
     return Tables.of(spark, source)[table].select("id")
+
+
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in FEED_TABLES)
+
+SCAN_KEYS_SQL = "SELECT id FROM delivery_orders"

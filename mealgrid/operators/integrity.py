@@ -22,8 +22,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def column_violations(df: DataFrame, table: str) -> DataFrame:
-    """Rows of one table that break a not-null or length rule, one row per
-    (row id, column, rule); verbatim repeated rows report once."""
+    """Rows of one table that break a not-null or length rule, as
+    (table_name, row_id, column_name, rule); repeated rows repeat here."""
     checks = []
     for col in ("id", *NOT_NULL.get(table, ())):
         checks.append(F.when(F.col(col).isNull(),
@@ -35,14 +35,14 @@ def column_violations(df: DataFrame, table: str) -> DataFrame:
                                       F.lit("too_long").alias("rule"))))
     found = F.filter(F.array(*checks), lambda v: v.isNotNull())
     return (df.select(F.col("id").alias("row_id"), F.explode(found).alias("v"))
-            .select(F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.rule")
-            .distinct())
+            .select(F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.rule"))
 
 
 def check_columns(spark: SparkSession, source, tables=FEED_TABLES) -> DataFrame:
     """Not-null and length violations in all tables."""
     t = Tables.of(spark, source)
-    return _union([column_violations(t[name], name) for name in tables])
+    # One distinct over the union: a single small shuffle of violations only.
+    return _union([column_violations(t[name], name) for name in tables]).distinct()
 
 
 def _sql_columns() -> str:
@@ -98,15 +98,14 @@ def orphans(child: DataFrame, child_name: str, column: str, parent: DataFrame) -
     missing = keys.join(parent.select(F.col("id").alias("k")), "k", "left_anti")
     return (child.join(missing, child[column] == missing["k"], "left_semi")
             .select(F.lit(child_name).alias("child_table"), F.lit(column).alias("fk_column"),
-                    F.col("id").alias("child_id"), F.col(column).alias("missing_value"))
-            .distinct())
+                    F.col("id").alias("child_id"), F.col(column).alias("missing_value")))
 
 
 def check_foreign_keys(spark: SparkSession, source, tables=FEED_TABLES) -> DataFrame:
     """Orphan rows over every foreign key among ``tables``; null keys pass."""
     t = Tables.of(spark, source)
     return _union([orphans(t[fk.child], fk.child, fk.column, t[fk.parent])
-                   for fk in foreign_keys(tables)])
+                   for fk in foreign_keys(tables)]).distinct()
 
 
 CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(

@@ -34,20 +34,18 @@ def stale_dishes(spark: SparkSession, source, as_of="2024-12-31", supplier_id: i
 
     The list keeps the null ``dish_id`` of commodity lines; under three-valued
     logic one null in the list makes every ``id NOT IN (list)`` unknown, so the
-    result is then empty.  The list is reduced to its distinct ids plus a
-    one-row summary (does it hold a null, is it empty), which is broadcast.
+    result is then empty.  Spark's null-aware anti join evaluates exactly that.
+    Its list is first cut down, in one pass over the lines, to the supplier's
+    own dish ids plus at most one null, which decides the same membership and
+    keeps the broadcast side within one menu.
     """
     t = Tables.of(spark, source)
-    listed = _recent_dish_ids(t, as_of, days)
-    summary = F.broadcast(listed.agg(
-        F.max(F.col("dish_id").isNull().cast("int")).alias("has_null"),
-        F.count(F.lit(1)).alias("size")))
-    ids = listed.where(F.col("dish_id").isNotNull()).select(F.col("dish_id").alias("id")).distinct()
     mine = t.dishes.where(F.col("supplier_id") == supplier_id)
-    return (mine.join(ids, "id", "left_anti").crossJoin(summary)
-            .where((F.col("size") == 0)
-                   | ((F.col("has_null") == 0) & F.col("id").isNotNull()))
-            .select(*DISH_COLUMNS))
+    hits = mine.select(F.col("id").alias("dish_id"), F.lit(True).alias("_mine"))
+    listed = (_recent_dish_ids(t, as_of, days).join(hits, "dish_id", "left")
+              .where(F.col("_mine") | F.col("dish_id").isNull())
+              .select("dish_id").distinct())
+    return mine.where(~F.col("id").isin(listed))
 
 
 STALE_DISHES_SQL = """

@@ -135,27 +135,28 @@ def lowest_selling_suppliers(spark: SparkSession, source, as_of="2024-12-31",
     afterwards, keeping rows whose order time is past the cutoff or null.  So a
     never-ordered dish adds its cost once, a line of an unknown or undated order
     counts, a supplier without dishes shows 0, and a supplier whose rows all
-    fall before the cutoff disappears.  The same rows are formed here without
-    the outer-join fan-out: kept lines per supplier, plus unsold dishes, plus
-    suppliers without dishes.
+    fall before the cutoff disappears.  The same rows are counted here without
+    the outer-join fan-out: kept lines per dish in one pass over the lines, one
+    row for each unsold dish, and suppliers without dishes.
     """
     t = Tables.of(spark, source)
     cutoff = ts_lit(months_before(as_of, months))
     times = t.orders.select(F.col("id").alias("order_id"), "timestamp")
-    sold = (_dish_lines(t).join(times, "order_id", "left")
-            .where(F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff))
-            .groupBy("supplier_id").agg(F.sum("cost").alias("sales"),
-                                        F.count("*").alias("kept")))
-    named = lines_by_order(t).where(F.col("dish_id").isNotNull()).select(
-        F.col("dish_id").alias("id")).distinct()
-    unsold = (t.dishes.join(named, "id", "left_anti").groupBy("supplier_id")
-              .agg(F.sum("cost").alias("sales"), F.count("*").alias("kept")))
-    kept = (sold.unionByName(unsold).groupBy(F.col("supplier_id").alias("id"))
-            .agg(F.sum("sales").alias("sales"), F.sum("kept").alias("kept")))
-    has_dishes = t.dishes.select(F.col("supplier_id").alias("id")).distinct()
+    kept_line = F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff)
+    # One pass over the lines: per named dish id, its lines and the kept ones.
+    per_dish = (lines_by_order(t).where(F.col("dish_id").isNotNull())
+                .join(times, "order_id", "left")
+                .groupBy(F.col("dish_id").alias("id"))
+                .agg(F.count("*").alias("named"), F.count(F.when(kept_line, 1)).alias("kept")))
+    # A never-named dish forms one row with a null order time, which is kept.
+    dish_rows = (t.dishes.join(per_dish, "id", "left")
+                 .select("supplier_id",
+                         F.when(F.col("named").isNull(), 1).otherwise(F.col("kept")).alias("k"),
+                         "cost"))
+    kept = dish_rows.groupBy(F.col("supplier_id").alias("id")).agg(
+        F.sum(F.col("k") * F.col("cost")).alias("sales"), F.sum("k").alias("kept"))
     rows = (t.suppliers.join(kept, "id", "left")
-            .join(has_dishes.withColumn("has_dishes", F.lit(True)), "id", "left")
-            .where(F.col("has_dishes").isNull() | (F.col("kept") > 0))
+            .where(F.col("kept").isNull() | (F.col("kept") > 0))
             .select(*SUPPLIER_COLUMNS,
                     F.coalesce("sales", F.lit(0)).cast("long").alias("total_sales")))
     return top_k(rows, k, F.col("total_sales").asc(), F.col("id").asc())
@@ -376,13 +377,16 @@ def supplier_monthly_revenue(spark: SparkSession, source) -> DataFrame:
     hot supplier is split by order before its final combine.
     """
     t = Tables.of(spark, source)
-    lines = lines_by_order(t)
-    dish = lines.join(t.dishes.select(F.col("id").alias("dish_id"), "supplier_id", "cost"),
-                      "dish_id")
-    goods = lines.join(t.commodities.select(F.col("id").alias("commodity_id"), "supplier_id",
-                                            "cost"), "commodity_id")
-    cols = ["order_id", "id", "supplier_id", "cost"]
-    parts = dish.select(cols).unionByName(goods.select(cols))
+    dishes = t.dishes.select(F.col("id").alias("dish_id"),
+                             F.struct(F.col("supplier_id"), F.col("cost")).alias("_dish"))
+    goods = t.commodities.select(F.col("id").alias("commodity_id"),
+                                 F.struct(F.col("supplier_id"), F.col("cost")).alias("_good"))
+    # One pass over the lines: each line yields its dish part and its commodity
+    # part, whichever exists.
+    parts = (lines_by_order(t).join(dishes, "dish_id", "left").join(goods, "commodity_id", "left")
+             .select("order_id", "id", F.explode(F.filter(F.array("_dish", "_good"),
+                                                        lambda p: p.isNotNull())).alias("p"))
+             .select("order_id", "id", "p.supplier_id", "p.cost"))
     dated = t.orders.where(F.col("timestamp").isNotNull()).select(
         F.col("id").alias("order_id"), month_start("timestamp").alias("month"))
     per_order = (parts.join(dated, "order_id")

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mealgrid.schema import FEED_TABLES, SCHEMAS
 
@@ -33,16 +34,57 @@ def check_schema(name: str, found, declared=None) -> None:
             )
 
 
+def _zone_free_timestamps_inferred_as_zoned(found, declared) -> bool:
+    got = {f.name: f.dataType for f in found.fields}
+    return any(isinstance(f.dataType, T.TimestampNTZType)
+               and isinstance(got.get(f.name), T.TimestampType) for f in declared.fields)
+
+
+def _as_declared_timestamps(found, declared):
+    wanted = {f.name: f.dataType for f in declared.fields}
+    return T.StructType([
+        T.StructField(f.name, wanted[f.name]) if isinstance(f.dataType, T.TimestampType)
+        and isinstance(wanted.get(f.name), T.TimestampNTZType) else f
+        for f in found.fields])
+
+
+_RESOLVED: dict[tuple[int, str], tuple[int, DataFrame]] = {}
+
+
+def _modified(spark: SparkSession, location: str) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(path).getModificationTime())
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``{path}/{name}.parquet`` with its declared schema.
 
-    The footer schema is compared with the declaration first (a metadata read
-    only), so a type change in the files fails loudly rather than silently
-    widening or truncating values.
+    The stored schema (from the Parquet footer) must equal the declaration,
+    so a type change in the files fails loudly rather than silently widening
+    or truncating values.  Listing files and reading footers costs a round
+    trip per table, so a resolved table is reused within a session until its
+    location's modification time changes.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    check_schema(name, spark.read.parquet(location).schema)
-    return spark.read.schema(SCHEMAS[name]).parquet(location)
+    key = (id(spark), location)
+    stamp = _modified(spark, location)
+    hit = _RESOLVED.get(key)
+    if hit is not None and hit[0] == stamp:
+        return hit[1]
+    stored = spark.read.parquet(location)
+    declared = SCHEMAS[name]
+    if _zone_free_timestamps_inferred_as_zoned(stored.schema, declared):
+        # The session infers zoned timestamps from zone-free files; reading with
+        # the declared schema gives the stored values (a truly zoned file fails).
+        check_schema(name, _as_declared_timestamps(stored.schema, declared))
+        df = spark.read.schema(declared).parquet(location)
+    else:
+        check_schema(name, stored.schema)
+        df = stored.select(*declared.names)
+    _RESOLVED[key] = (stamp, df)
+    return df
 
 
 class Tables:

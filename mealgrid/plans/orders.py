@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
-    attach, lines_by_order, months_before, ts_lit,
+    attach, lines_by_order, month_start, months_before, ts_lit,
 )
 from mealgrid.schema import ORDER_COLUMNS
 from mealgrid.sources.tables import Tables
@@ -122,3 +122,84 @@ COURIER_WORKLOAD_SQL = """
 SELECT c.*, COUNT(*) AS total_orders FROM couriers c JOIN delivery_orders o ON o.courier_id = c.id
 WHERE year(o.timestamp) = 2024 AND month(o.timestamp) = 3 GROUP BY ALL
 """
+
+
+def payment_method_mix(spark: SparkSession, source) -> DataFrame:
+    """Payments per calendar month and payment method, with failures and the method's
+    share of the month.
+
+    Method text arrives with stray case and spaces ('Online', 'online '), so it
+    is compared after trimming and lower-casing.  Undated payments form their
+    own month.  The share divides by the month's total over a window that sees
+    only the few method rows of one month.
+    """
+    t = Tables.of(spark, source)
+    per_method = (t.payments
+                  .groupBy(month_start("timestamp").alias("month"),
+                           F.lower(F.trim("method")).alias("method"))
+                  .agg(F.count("*").alias("payments"),
+                       F.count(F.when(F.col("status") == "failed", 1)).alias("failed")))
+    month_total = F.sum("payments").over(Window.partitionBy("month"))
+    return per_method.withColumn("share", F.col("payments") / month_total)
+
+
+PAYMENT_METHOD_MIX_SQL = """
+SELECT date_trunc('month', timestamp) AS month, lower(trim(method)) AS method,
+       COUNT(*) AS payments, COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY date_trunc('month', timestamp)) AS share
+FROM payments GROUP BY 1, 2
+"""
+
+
+def courier_monthly_performance(spark: SparkSession, source) -> DataFrame:
+    """Per existing courier and calendar month: orders, distinct buyers, canceled
+    orders and the share delivered.
+
+    Orders are first reduced per (courier, month, buyer), so a heavy buyer is
+    combined map-side and the distinct-buyer count needs no expand.
+    """
+    t = Tables.of(spark, source)
+    status = F.col("status")
+    per_buyer = (t.orders.where(F.col("courier_id").isNotNull() & F.col("timestamp").isNotNull())
+                 .groupBy("courier_id", month_start("timestamp").alias("month"), "user_id")
+                 .agg(F.count("*").alias("n"),
+                      F.count(F.when(status == "canceled", 1)).alias("canceled"),
+                      F.count(F.when(status == "delivered", 1)).alias("delivered")))
+    per_month = (per_buyer.groupBy("courier_id", "month")
+                 .agg(F.sum("n").alias("orders"), F.count("user_id").alias("buyers"),
+                      F.sum("canceled").alias("canceled"), F.sum("delivered").alias("d")))
+    known = t.couriers.select(F.col("id").alias("courier_id"))
+    return (per_month.join(known, "courier_id", "left_semi")
+            .select("courier_id", "month", F.col("orders").cast("long").alias("orders"),
+                    "buyers", F.col("canceled").cast("long").alias("canceled"),
+                    (F.col("d") / F.col("orders")).alias("delivered_share")))
+
+
+COURIER_MONTHLY_PERFORMANCE_SQL = """
+SELECT o.courier_id, date_trunc('month', o.timestamp) AS month, COUNT(*) AS orders,
+       COUNT(DISTINCT o.user_id) AS buyers,
+       COUNT(*) FILTER (WHERE o.status = 'canceled') AS canceled,
+       (COUNT(*) FILTER (WHERE o.status = 'delivered'))::DOUBLE / COUNT(*) AS delivered_share
+FROM delivery_orders o WHERE o.timestamp IS NOT NULL
+AND o.courier_id IN (SELECT id FROM couriers) GROUP BY 1, 2
+"""
+
+
+def hourly_demand(spark: SparkSession, source) -> DataFrame:
+    """Dated orders per ISO weekday (1 = Monday) and hour of day, with their share of
+    all dated orders, for courier staffing."""
+    t = Tables.of(spark, source)
+    dated = t.orders.where(F.col("timestamp").isNotNull())
+    counts = dated.groupBy((F.weekday("timestamp") + 1).alias("weekday"),
+                           F.hour("timestamp").alias("hour")).agg(F.count("*").alias("orders"))
+    # A global count is one row, so broadcasting it is safe at any scale.
+    total = F.broadcast(dated.agg(F.count("*").alias("total")))
+    return counts.crossJoin(total).select(
+        "weekday", "hour", "orders", (F.col("orders") / F.col("total")).alias("share"))
+
+
+HOURLY_DEMAND_SQL = """
+SELECT isodow(timestamp) AS weekday, hour(timestamp) AS hour, COUNT(*) AS orders,
+       COUNT(*) / (SELECT COUNT(*) FROM delivery_orders WHERE timestamp IS NOT NULL) AS share
+FROM delivery_orders WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""

@@ -62,6 +62,9 @@ REPORTS = [
     (O.order_dayparts, O.ORDER_DAYPARTS_SQL, 2),
     (O.failed_card_payments, O.FAILED_CARD_PAYMENTS_SQL, None),
     (O.courier_workload, O.COURIER_WORKLOAD_SQL, None),
+    (O.payment_method_mix, O.PAYMENT_METHOD_MIX_SQL, None),
+    (O.courier_monthly_performance, O.COURIER_MONTHLY_PERFORMANCE_SQL, None),
+    (O.hourly_demand, O.HOURLY_DEMAND_SQL, None),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

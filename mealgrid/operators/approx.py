@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.common import lines_by_order, order_spend
+from mealgrid.operators.common import distinct_lines, order_spend
 from mealgrid.sources.tables import Tables
 
 
@@ -23,7 +23,7 @@ def approx_distinct_buyers_per_supplier(spark: SparkSession, source,
     0.02 keeps estimates well within 5% of the exact count.
     """
     t = Tables.of(spark, source)
-    dish_orders = (lines_by_order(t)
+    dish_orders = (distinct_lines(t)
                    .join(t.dishes.select(F.col("id").alias("dish_id"), "supplier_id"), "dish_id")
                    .select("order_id", "supplier_id").distinct())
     buyers = (dish_orders

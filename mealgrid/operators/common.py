@@ -1,11 +1,11 @@
 """Building blocks shared by the reports.
 
-The costliest inputs are the order lines and the orders.  The helpers here keep
-their work partitioned by ``order_id``: lines are shuffled once on ``order_id``
-(no order holds more than a handful of lines, so that key cannot be hot), replays
-are collapsed inside that partitioning, and the join to orders reuses it.
-Aggregates by user or supplier come after a per-order or per-dish
-pre-aggregation, so a hot buyer or dish is combined map-side before any shuffle.
+The costliest inputs are the order lines and the orders.  Replayed lines are
+collapsed by id with map-side partial aggregation, so even a group of copies
+holding a large share of all rows shrinks to one row per map task before its
+shuffle.  Every report then aggregates lines per (order, key) before meeting the
+orders, and per user or supplier after that, so a hot order, buyer or dish is
+combined map-side before any shuffle and only aggregates cross the network.
 The menu tables (suppliers, dishes, commodities, categories) stay one bounded
 menu however many orders there are; Spark's size-checked broadcast (static
 statistics, then adaptive execution at run time) decides when to broadcast them.
@@ -22,18 +22,14 @@ from pyspark.sql import functions as F
 from mealgrid.sources.tables import Tables
 
 
-def lines_by_order(t: Tables) -> DataFrame:
-    """Order lines, one row per line id, hash-partitioned on ``order_id``.
+def distinct_lines(t: Tables) -> DataFrame:
+    """Order lines, one row per line id.
 
-    Replays are verbatim copies, so deduplicating on ``(order_id, id)`` keeps
-    exactly one row per id.  The explicit repartition lets the deduplication and
-    a later join or aggregation on ``order_id`` share one shuffle.
+    Replays are verbatim copies, so keeping one row per id is exact.  Copies
+    are dropped map-side first (partial aggregation), so however many copies of
+    one line exist, at most one per map task is shuffled.
     """
-    key = "_lines_by_order"
-    if key not in t._frames:
-        t._frames[key] = (t.lines_stored.repartition("order_id")
-                          .dropDuplicates(["order_id", "id"]))
-    return t._frames[key]
+    return t.lines
 
 
 def dish_prices(t: Tables) -> DataFrame:
@@ -53,7 +49,7 @@ def priced_lines(t: Tables) -> DataFrame:
     ``spend`` is dish cost plus commodity cost, an absent or dangling item
     adding 0.  ``dish_cost`` stays null when the dish does not exist.
     """
-    return (lines_by_order(t)
+    return (distinct_lines(t)
             .join(dish_prices(t), "dish_id", "left")
             .join(commodity_prices(t), "commodity_id", "left")
             .withColumn("spend", F.coalesce("dish_cost", F.lit(0))
@@ -63,8 +59,8 @@ def priced_lines(t: Tables) -> DataFrame:
 def order_spend(t: Tables) -> DataFrame:
     """Per order id named by a line: line count and total spend.
 
-    Aggregated within the ``order_id`` partitioning of the lines, so joining
-    the result to orders needs no further shuffle of line data.
+    Partial aggregation combines an order's lines map-side, so what meets the
+    orders is one row per order, not one per line.
     """
     return (priced_lines(t).groupBy("order_id")
             .agg(F.count("*").alias("line_count"), F.sum("spend").alias("spend")))

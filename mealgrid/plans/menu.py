@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
-    days_before, lines_by_order, mean_double, midnight, top_k, ts_lit,
+    days_before, distinct_lines, mean_double, midnight, top_k, ts_lit,
 )
 from mealgrid.plans.suppliers import _global_mean, dish_line_counts
 from mealgrid.schema import DISH_COLUMNS
@@ -22,10 +22,12 @@ DISHES_WITH_INGREDIENT_SQL = "SELECT * FROM dishes WHERE contains(ingredients, '
 
 
 def _recent_dish_ids(t: Tables, as_of, days: int) -> DataFrame:
-    """``dish_id`` of every line in an existing order dated on or after the cutoff."""
+    """``dish_id`` values (null included) of lines in existing orders dated on or
+    after the cutoff, as distinct (order, dish) pairs reduced map-side first."""
     cutoff = ts_lit(days_before(as_of, days))
     recent = t.orders.where(F.col("timestamp") >= cutoff).select(F.col("id").alias("order_id"))
-    return lines_by_order(t).join(recent, "order_id", "left_semi").select("dish_id")
+    pairs = t.lines_stored.select("order_id", "dish_id").distinct()
+    return pairs.join(recent, "order_id", "left_semi").select("dish_id")
 
 
 def stale_dishes(spark: SparkSession, source, as_of="2024-12-31", supplier_id: int = 1,
@@ -185,7 +187,7 @@ def dishes_ordered_between(spark: SparkSession, source, start="2024-03-01",
               .select(F.col("id").alias("order_id"), F.col("timestamp").alias("order_time"),
                       F.col("status").alias("order_status"), "source_address",
                       "target_address"))
-    lines = lines_by_order(t).join(orders, "order_id")
+    lines = distinct_lines(t).join(orders, "order_id")
     return (lines.join(t.dishes.withColumnRenamed("id", "dish_id"), "dish_id")
             .select(F.col("dish_id").alias("id"), *DISH_COLUMNS[1:], "order_time",
                     "order_status", "source_address", "target_address"))

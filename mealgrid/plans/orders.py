@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
-    attach, lines_by_order, month_start, months_before, ts_lit,
+    attach, distinct_lines, month_start, months_before, ts_lit,
 )
 from mealgrid.schema import ORDER_COLUMNS
 from mealgrid.sources.tables import Tables
@@ -48,7 +48,7 @@ WHERE o.timestamp >= TIMESTAMP '2024-11-30' ORDER BY o.timestamp DESC
 def avg_order_positions(spark: SparkSession, source) -> DataFrame:
     """Mean number of distinct lines per order, orders without lines counting 0."""
     t = Tables.of(spark, source)
-    per_order = lines_by_order(t).groupBy("order_id").agg(F.count("*").alias("n"))
+    per_order = distinct_lines(t).groupBy("order_id").agg(F.count("*").alias("n"))
     return (t.orders.select(F.col("id").alias("order_id"))
             .join(per_order, "order_id", "left")
             .agg(F.avg(F.coalesce("n", F.lit(0))).cast("double")

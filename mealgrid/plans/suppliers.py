@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
-    attach, exact_gt, exact_mean, in_range, lines_by_order, mean_double, month_start,
+    attach, distinct_lines, exact_gt, exact_mean, in_range, mean_double, month_start,
     months_before, top_k, ts_lit, year_range,
 )
 from mealgrid.schema import SUPPLIER_COLUMNS
@@ -121,10 +121,18 @@ def suppliers_on_street(spark: SparkSession, source, text: str = "Quayside") ->
 SUPPLIERS_ON_STREET_SQL = "SELECT * FROM suppliers WHERE contains(address, 'Quayside')"
 
 
-def _dish_lines(t: Tables) -> DataFrame:
-    """Lines naming an existing dish, with the dish's supplier and cost."""
-    return lines_by_order(t).join(
-        t.dishes.select(F.col("id").alias("dish_id"), "supplier_id", "cost"), "dish_id")
+def _order_dish_counts(t: Tables) -> DataFrame:
+    """Lines per (order, dish id) for named dish ids, combined map-side."""
+    return (distinct_lines(t).where(F.col("dish_id").isNotNull())
+            .groupBy("order_id", "dish_id").agg(F.count("*").alias("n")))
+
+
+def _order_supplier_counts(t: Tables) -> DataFrame:
+    """Lines per (order, supplier) over lines naming an existing dish."""
+    dishes = t.dishes.select(F.col("id").alias("dish_id"), "supplier_id", "cost")
+    return (_order_dish_counts(t).join(dishes, "dish_id")
+            .groupBy("order_id", "supplier_id")
+            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("cost")).alias("sales")))
 
 
 def lowest_selling_suppliers(spark: SparkSession, source, as_of="2024-12-31",
@@ -143,11 +151,11 @@ def lowest_selling_suppliers(spark: SparkSession, source, as_of="2024-12-31",
     cutoff = ts_lit(months_before(as_of, months))
     times = t.orders.select(F.col("id").alias("order_id"), "timestamp")
     kept_line = F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff)
-    # One pass over the lines: per named dish id, its lines and the kept ones.
-    per_dish = (lines_by_order(t).where(F.col("dish_id").isNotNull())
-                .join(times, "order_id", "left")
+    # Per named dish id: its lines and the kept ones, from per-order counts.
+    per_dish = (_order_dish_counts(t).join(times, "order_id", "left")
                 .groupBy(F.col("dish_id").alias("id"))
-                .agg(F.count("*").alias("named"), F.count(F.when(kept_line, 1)).alias("kept")))
+                .agg(F.sum("n").alias("named"),
+                     F.sum(F.when(kept_line, F.col("n")).otherwise(0)).alias("kept")))
     # A never-named dish forms one row with a null order time, which is kept.
     dish_rows = (t.dishes.join(per_dish, "id", "left")
                  .select("supplier_id",
@@ -179,8 +187,8 @@ def lowest_selling_suppliers_intended(spark: SparkSession, source, as_of="2024-1
     t = Tables.of(spark, source)
     cutoff = ts_lit(months_before(as_of, months))
     recent = t.orders.where(F.col("timestamp") >= cutoff).select(F.col("id").alias("order_id"))
-    sales = (_dish_lines(t).join(recent, "order_id", "left_semi")
-             .groupBy(F.col("supplier_id").alias("id")).agg(F.sum("cost").alias("sales")))
+    sales = (_order_supplier_counts(t).join(recent, "order_id", "left_semi")
+             .groupBy(F.col("supplier_id").alias("id")).agg(F.sum("sales").alias("sales")))
     rows = (t.suppliers.join(sales, "id", "left")
             .select(*SUPPLIER_COLUMNS,
                     F.coalesce("sales", F.lit(0)).cast("long").alias("total_sales")))
@@ -287,10 +295,11 @@ def _peak_months(t: Tables, year: int, distinct_orders: bool) -> DataFrame:
     lo, hi = year_range(year)
     dated = t.orders.where(in_range("timestamp", lo, hi)).select(
         F.col("id").alias("order_id"), month_start("timestamp").alias("month"))
-    lines = _dish_lines(t).join(dated, "order_id")
-    measure = F.countDistinct("order_id") if distinct_orders else F.count("*")
-    counts = (lines.groupBy(F.col("supplier_id").alias("id"), "month")
-              .agg(measure.alias("order_count")))
+    per_order = _order_supplier_counts(t).join(dated, "order_id")
+    # Each (order, supplier) row is one order; its n is that order's lines.
+    measure = F.count("*") if distinct_orders else F.sum("n")
+    counts = (per_order.groupBy(F.col("supplier_id").alias("id"), "month")
+              .agg(measure.cast("long").alias("order_count")))
     # At most twelve rows per supplier reach the window.
     best = F.max("order_count").over(Window.partitionBy("id"))
     peaks = counts.withColumn("best", best).where(F.col("order_count") == F.col("best"))
@@ -343,7 +352,7 @@ ORDER BY price_difference DESC
 
 def dish_line_counts(t: Tables) -> DataFrame:
     """Lines per dish id (orders need not exist), pre-aggregated per partition."""
-    return (lines_by_order(t).where(F.col("dish_id").isNotNull())
+    return (distinct_lines(t).where(F.col("dish_id").isNotNull())
             .groupBy("dish_id").agg(F.count("*").alias("lines")))
 
 
@@ -372,27 +381,34 @@ def supplier_monthly_revenue(spark: SparkSession, source) -> DataFrame:
 
     A line contributes its existing dish's cost to the dish's supplier and its
     existing commodity's cost to the commodity's supplier, in the month of its
-    dated order.  Aggregation runs in three steps keyed by (supplier, month,
-    order), then (supplier, month), so no distinct count needs an expand and a
-    hot supplier is split by order before its final combine.
+    dated order.  Lines are reduced to one row per (order, supplier) before
+    meeting the orders, and a hot supplier is split by order until its final,
+    map-side-combined aggregation by month.
     """
     t = Tables.of(spark, source)
-    dishes = t.dishes.select(F.col("id").alias("dish_id"),
-                             F.struct(F.col("supplier_id"), F.col("cost")).alias("_dish"))
+    dishes = t.dishes.select(F.col("id").alias("dish_id"), F.col("supplier_id").alias("ds"),
+                             F.col("cost").alias("dc"))
     goods = t.commodities.select(F.col("id").alias("commodity_id"),
-                                 F.struct(F.col("supplier_id"), F.col("cost")).alias("_good"))
-    # One pass over the lines: each line yields its dish part and its commodity
-    # part, whichever exists.
-    parts = (lines_by_order(t).join(dishes, "dish_id", "left").join(goods, "commodity_id", "left")
-             .select("order_id", "id", F.explode(F.filter(F.array("_dish", "_good"),
-                                                        lambda p: p.isNotNull())).alias("p"))
-             .select("order_id", "id", "p.supplier_id", "p.cost"))
+                                 F.col("supplier_id").alias("cs"), F.col("cost").alias("cc"))
+    priced = (distinct_lines(t).join(dishes, "dish_id", "left")
+              .join(goods, "commodity_id", "left"))
+    # Each line yields one part per supplier it pays: the dish part (with the
+    # commodity's cost too when both items share a supplier) and a separate
+    # commodity part otherwise, so counting parts counts contributing lines.
+    same = F.col("ds").isNotNull() & F.col("cs").isNotNull() & (F.col("ds") == F.col("cs"))
+    dish_part = F.when(F.col("ds").isNotNull(), F.struct(
+        F.col("ds").alias("supplier_id"),
+        (F.col("dc") + F.when(same, F.col("cc")).otherwise(0)).alias("cost")))
+    good_part = F.when(F.col("cs").isNotNull() & ~F.coalesce(same, F.lit(False)), F.struct(
+        F.col("cs").alias("supplier_id"), F.col("cc").alias("cost")))
+    parts = (priced.select("order_id", F.explode(F.filter(F.array(dish_part, good_part),
+                                                         lambda p: p.isNotNull())).alias("p"))
+             .groupBy("order_id", F.col("p.supplier_id").alias("supplier_id"))
+             .agg(F.sum("p.cost").alias("revenue"), F.count("*").alias("lines")))
     dated = t.orders.where(F.col("timestamp").isNotNull()).select(
         F.col("id").alias("order_id"), month_start("timestamp").alias("month"))
-    per_order = (parts.join(dated, "order_id")
-                 .groupBy("supplier_id", "month", "order_id")
-                 .agg(F.sum("cost").alias("revenue"), F.countDistinct("id").alias("lines")))
-    return (per_order.groupBy("supplier_id", "month")
+    return (parts.join(dated, "order_id")
+            .groupBy("supplier_id", "month")
             .agg(F.sum("revenue").cast("long").alias("revenue"),
                  F.sum("lines").cast("long").alias("lines"),
                  F.count("*").alias("orders")))

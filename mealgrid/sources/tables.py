@@ -149,8 +149,8 @@ class Tables:
         """Order lines with replayed copies collapsed: one row per line id.
 
         Replays are verbatim copies of a line, so keeping one row per id is
-        exact.  This is a shuffle on ``id``, which spreads evenly however hot a
-        dish or an order is.
+        exact.  Copies are dropped map-side before the shuffle on ``id``, which
+        then spreads evenly however hot a dish, an order or a copied line is.
         """
         if "_lines" not in self._frames:
             self._frames["_lines"] = self.lines_stored.dropDuplicates(["id"])

@@ -83,6 +83,12 @@ def test_report_matches_sql(spark, data_dir, folder, report, sql, ordered):
     assert_same(rows_of_spark(df), rows_of_duck(con, sql), ordered)
 
 
+@pytest.mark.parametrize("report,sql,ordered", REPORTS, ids=[r[0].__name__ for r in REPORTS])
+def test_report_matches_sql_with_hot_keys(spark, skewed_dir, report, sql, ordered):
+    df = report(spark, skewed_dir)
+    assert_same(rows_of_spark(df), rows_of_duck(duck(skewed_dir), sql), ordered)
+
+
 def test_approx_buyers_within_five_percent(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     got = dict(rows_of_spark(approx.approx_distinct_buyers_per_supplier(spark, path)))

@@ -37,8 +37,13 @@ def write_orders_by_month(orders: DataFrame, path: str) -> None:
 
 
 def write_lines_by_order(lines: DataFrame, path: str) -> None:
-    """Write lines range-clustered and sorted by ``order_id``."""
-    lines.repartitionByRange("order_id").sortWithinPartitions("order_id", "id").write.parquet(path)
+    """Write lines range-clustered and sorted by ``order_id``.
+
+    The range key also holds the line id, so an order with a very large number
+    of lines is split across tasks instead of being written by one.
+    """
+    keys = ["order_id", "id"]
+    lines.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
 
 
 def read_orders_by_month(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ be exported and read back.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,16 +50,8 @@ TEMPLATE_COLUMNS = ("kind", "name", "description", "category", "ingredients", "a
                     "weight", "calories", "rating")
 
 
-def read_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Flatten catalogue documents into one row per dish or commodity template.
-
-    Columns: kind ('dish' or 'commodity'), name, description, category (the
-    dish's cuisine or the commodity's group), ingredients and allergens as
-    arrays, weight, calories (null for commodities) and rating.  The schema is
-    declared, never inferred.  ``multi_line`` reads one document per file;
-    otherwise one document per line, which splits across tasks.
-    """
-    docs = spark.read.schema(CATALOG_SCHEMA).json(path, multiLine=multi_line)
+def flatten_catalog(docs: DataFrame) -> DataFrame:
+    """One row per dish or commodity template of catalogue documents."""
     dishes = docs.select(F.explode("dishes").alias("d")).select(
         F.lit("dish").alias("kind"), "d.name", "d.description",
         F.col("d.cuisine").alias("category"), "d.ingredients", "d.allergens", "d.weight",
@@ -71,8 +64,28 @@ def read_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return dishes.unionByName(goods)
 
 
+def read_catalog(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Flatten catalogue documents into one row per dish or commodity template.
+
+    Columns: kind ('dish' or 'commodity'), name, description, category (the
+    dish's cuisine or the commodity's group), ingredients and allergens as
+    arrays, weight, calories (null for commodities) and rating.  The schema is
+    declared, never inferred.  ``multi_line`` reads one document per file;
+    otherwise one document per line, which splits across tasks.
+    """
+    return flatten_catalog(spark.read.schema(CATALOG_SCHEMA).json(path, multiLine=multi_line))
+
+
 def builtin_templates(spark: SparkSession) -> DataFrame:
-    return read_catalog(spark, BUILTIN_CATALOG)
+    """Templates of the catalogue shipped with the package.
+
+    The file lives inside the package, which executors need not see, so this
+    fixed, small document is parsed here and handed to Spark with its schema.
+    """
+    with open(BUILTIN_CATALOG, encoding="utf-8") as fh:
+        doc = json.load(fh)
+    row = {"supplier": None, "dishes": doc["dishes"], "commodities": doc["commodities"]}
+    return flatten_catalog(spark.createDataFrame([row], CATALOG_SCHEMA))
 
 
 def _split(col: str) -> F.Column:

@@ -415,56 +415,67 @@ def gen_users(spark: SparkSession, source, scale: int = 1000, seed: int = 42) ->
 
 
 def gen_user_cards(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """One to four Luhn-valid Visa- or Mastercard-style cards per given user."""
     return generate_user_cards(Tables.of(spark, source).users, GenConfig(seed=seed))
 
 
 def gen_user_addresses(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """One to nine saved addresses per given user."""
     return generate_user_addresses(Tables.of(spark, source).users, GenConfig(seed=seed))
 
 
 def gen_couriers(spark: SparkSession, source, scale: int = 1000, seed: int = 42) -> DataFrame:
+    """``scale`` couriers with name, phone and a rating, in the given couriers schema."""
     schema = Tables.of(spark, source).couriers.schema
     return generate_couriers(spark, GenConfig(scale, seed), schema)
 
 
 def gen_payments(spark: SparkSession, source, scale: int = 1000, seed: int = 42,
                  as_of=dt.date(2024, 12, 31)) -> DataFrame:
+    """300 x scale payments over the year before ``as_of``; online ones use given cards."""
     return generate_payments(spark, Tables.of(spark, source).user_cards,
                              GenConfig(scale, seed, as_of))
 
 
 def gen_orders(spark: SparkSession, source, seed: int = 42,
                as_of=dt.date(2024, 12, 31)) -> DataFrame:
+    """One order per given payment, with a random given user and courier."""
     t = Tables.of(spark, source)
     return generate_orders(t.users, t.couriers, t.payments, GenConfig(seed=seed, as_of=as_of))
 
 
 def gen_suppliers(spark: SparkSession, source, scale: int = 1000, seed: int = 42) -> DataFrame:
+    """max(5, scale / 10) suppliers with opening hours on half hours."""
     schema = Tables.of(spark, source).suppliers.schema
     return generate_suppliers(spark, GenConfig(scale, seed), schema)
 
 
 def gen_dishes(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """Three to nine distinct catalogue dishes for each dish-selling supplier."""
     return generate_dishes(Tables.of(spark, source).suppliers, builtin_templates(spark),
                            GenConfig(seed=seed))
 
 
 def gen_commodities(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """Three to nine distinct catalogue goods for each grocery-selling supplier."""
     return generate_commodities(Tables.of(spark, source).suppliers, builtin_templates(spark),
                                 GenConfig(seed=seed))
 
 
 def gen_order_lines(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """One to nine lines per given order over the given dishes and commodities."""
     t = Tables.of(spark, source)
     return generate_order_lines(t.orders, t.dishes, t.commodities, GenConfig(seed=seed))
 
 
 def gen_categories(spark: SparkSession, source) -> DataFrame:
+    """Categories: the distinct cuisines and grocery groups of the item catalogue."""
     schema = Tables.of(spark, source).categories.schema
     return generate_categories(spark, builtin_templates(spark), schema)
 
 
 def gen_category_links(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """About 80% of the given dishes and commodities linked to one random category."""
     t = Tables.of(spark, source)
     return generate_category_links(t.categories, t.dishes, t.commodities, GenConfig(seed=seed))
 
@@ -478,6 +489,7 @@ def gen_discounts(spark: SparkSession, source, scale: int = 1000, seed: int = 42
 
 def gen_discount_links(spark: SparkSession, source, scale: int = 1000,
                        seed: int = 42) -> DataFrame:
+    """Links of freshly generated discounts to the given dishes and commodities."""
     t = Tables.of(spark, source)
     cfg = GenConfig(scale, seed)
     return generate_discount_links(generate_discounts(spark, cfg), t.dishes, t.commodities, cfg)
@@ -500,6 +512,7 @@ def sample_distinct_per_group_job(spark: SparkSession, source, k: int = 5,
 
 
 def assign_cohorts_job(spark: SparkSession, source, seed: int = 42) -> DataFrame:
+    """The cohort (0 both, 1 dishes, 2 groceries) of every given supplier."""
     return assign_cohorts(Tables.of(spark, source).suppliers, seed)
 
 

@@ -36,8 +36,12 @@ def assign_ids(df: DataFrame, order_by: list[str], after: int | None,
     No step gathers the rows into a single partition.
     """
     spark = spark or df.sparkSession
-    keys = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The input position breaks ties, so a run of identical rows (interchangeable
+    # for numbering) can still be split between range partitions.
+    keys = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_tie")]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = (tied.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
+              .checkpoint(eager=True))
     mid = F.monotonically_increasing_id()
     placed = ranged.withColumn("_mid", mid).select(
         "*", F.shiftright("_mid", 33).alias("_part"),

@@ -15,12 +15,13 @@ from mealgrid.sources.tables import Tables
 
 
 def approx_distinct_buyers_per_supplier(spark: SparkSession, source,
-                                        rsd: float = 0.02) -> DataFrame:
+                                        rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buyers per existing supplier over all dish lines.
 
     A buyer is the non-null user of an order holding a line that names one of
     the supplier's dishes.  ``rsd`` is the sketch's relative standard deviation;
-    0.02 keeps estimates well within 5% of the exact count.
+    at 0.01 a 5% error is five deviations away, so every supplier of a large
+    menu stays within 5% (about 12 KB of sketch per supplier).
     """
     t = Tables.of(spark, source)
     dish_orders = (distinct_lines(t)

@@ -246,3 +246,63 @@ def test_catalog_round_trip(spark, data_dir):
 
 def test_every_schema_has_id_first():
     assert all(s.names[0] == "id" for s in SCHEMAS.values())
+
+
+INGEST_ORACLE = """
+CREATE TEMP TABLE bad_rules AS {rules};
+CREATE TEMP TABLE a_users AS SELECT * FROM (SELECT DISTINCT * FROM users) u
+  WHERE u.id NOT IN (SELECT row_id FROM bad_rules WHERE table_name = 'users')
+  AND NOT (u.email IS NOT NULL AND EXISTS (SELECT 1 FROM users v WHERE v.email = u.email
+                                          AND v.id < u.id));
+CREATE TEMP TABLE a_couriers AS SELECT DISTINCT * FROM couriers WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'couriers');
+CREATE TEMP TABLE a_suppliers AS SELECT DISTINCT * FROM suppliers WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'suppliers');
+CREATE TEMP TABLE a_categories AS SELECT DISTINCT * FROM categories WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'categories');
+CREATE TEMP TABLE a_user_addresses AS SELECT DISTINCT * FROM user_addresses WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'user_addresses')
+  AND (user_id IS NULL OR user_id IN (SELECT id FROM a_users));
+CREATE TEMP TABLE a_user_cards AS SELECT DISTINCT * FROM user_cards WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'user_cards')
+  AND (user_id IS NULL OR user_id IN (SELECT id FROM a_users));
+CREATE TEMP TABLE a_payments AS SELECT DISTINCT * FROM payments WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'payments')
+  AND (card_id IS NULL OR card_id IN (SELECT id FROM a_user_cards));
+CREATE TEMP TABLE a_delivery_orders AS SELECT DISTINCT * FROM delivery_orders WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'delivery_orders')
+  AND (user_id IS NULL OR user_id IN (SELECT id FROM a_users))
+  AND (courier_id IS NULL OR courier_id IN (SELECT id FROM a_couriers))
+  AND (payment_id IS NULL OR payment_id IN (SELECT id FROM a_payments));
+CREATE TEMP TABLE a_dishes AS SELECT DISTINCT * FROM dishes WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'dishes')
+  AND (supplier_id IS NULL OR supplier_id IN (SELECT id FROM a_suppliers));
+CREATE TEMP TABLE a_commodities AS SELECT DISTINCT * FROM commodities WHERE id NOT IN
+  (SELECT row_id FROM bad_rules WHERE table_name = 'commodities')
+  AND (supplier_id IS NULL OR supplier_id IN (SELECT id FROM a_suppliers));
+CREATE TEMP TABLE a_orders_composition AS SELECT DISTINCT * FROM orders_composition
+  WHERE id NOT IN (SELECT row_id FROM bad_rules WHERE table_name = 'orders_composition')
+  AND (order_id IS NULL OR order_id IN (SELECT id FROM a_delivery_orders))
+  AND (dish_id IS NULL OR dish_id IN (SELECT id FROM a_dishes))
+  AND (commodity_id IS NULL OR commodity_id IN (SELECT id FROM a_commodities));
+CREATE TEMP TABLE a_categories_to_targets AS SELECT DISTINCT * FROM categories_to_targets
+  WHERE id NOT IN (SELECT row_id FROM bad_rules WHERE table_name = 'categories_to_targets')
+  AND (dish_id IS NULL OR dish_id IN (SELECT id FROM a_dishes))
+  AND (commodity_id IS NULL OR commodity_id IN (SELECT id FROM a_commodities))
+  AND (category_id IS NULL OR category_id IN (SELECT id FROM a_categories));
+"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_matches_brute_force(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    con = duck(path)
+    for statement in INGEST_ORACLE.format(rules=integrity.CHECK_COLUMNS_SQL).split(";"):
+        if statement.strip():
+            con.execute(statement)
+    got = {r.table_name: (r.rows_read, r.rows_collapsed, r.rows_quarantined, r.rows_loaded)
+           for r in maintenance.ingest_tables(spark, path).collect()}
+    for name in FEED_TABLES:
+        read, ids = con.execute(f"SELECT COUNT(*), COUNT(DISTINCT id) FROM {name}").fetchone()
+        loaded = con.execute(f"SELECT COUNT(*) FROM a_{name}").fetchone()[0]
+        assert got[name] == (read, read - ids, ids - loaded, loaded), name

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mealgrid.operators.integrity import column_violations
 from mealgrid.schema import FEED_TABLES, SCHEMAS, foreign_keys, parents_first
@@ -268,6 +269,21 @@ def _reasons(df: DataFrame, table: str) -> DataFrame:
         F.concat_ws(":", "rule", "column_name").alias("reason"))
 
 
+OUTCOME = "ingest_outcome"
+
+
+def _outcome_rows(spark: SparkSession, table_path: str, name: str, outcome: str,
+                  with_reason: bool = False) -> DataFrame:
+    """Rows of one ingest outcome ('accepted' or 'quarantined'); empty if none."""
+    folder = f"{table_path}/{OUTCOME}={outcome}"
+    schema = SCHEMAS[name]
+    if with_reason:
+        schema = T.StructType(schema.fields + [T.StructField("reason", T.StringType())])
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def ingest_tables(spark: SparkSession, source, store_root: str | None = None) -> DataFrame:
     """Load the twelve raw tables into a validated store, quarantining bad rows.
 
@@ -275,19 +291,27 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
     breaks a not-null or length rule, when a user's email repeats the email of
     a user with a smaller id, or when a non-null foreign key names no accepted
     parent; parents are decided first, so rejection cascades to children.
-    Accepted and quarantined rows of each table are written once; a rerun with
-    the same ``store_root`` skips tables already written, so a restart loads no
-    row twice and loses none.  Returns per-table counts.
+
+    Per table, the collapsed rows are staged once (copies dropped map-side),
+    the checks read the staged rows and produce only (id, reason) pairs, and
+    one pass writes every row under its outcome, ``accepted`` or
+    ``quarantined`` (with its reasons).  A rerun with the same ``store_root``
+    skips tables already written, so a restart loads no row twice and loses
+    none; the store's manifest switches to the loaded tables in one commit.
+    Returns per-table counts.
     """
     root = (store_root or new_run_dir(spark, "ingest")).rstrip("/")
     store = TableStore(spark, root)
     raw = Tables.of(spark, source)
     fks = foreign_keys(FEED_TABLES)
     for name in parents_first(FEED_TABLES):
-        loaded_path = f"{root}/loaded/{name}"
-        if path_exists(spark, f"{loaded_path}/_SUCCESS"):
+        table_path = f"{root}/tables/{name}"
+        if path_exists(spark, f"{table_path}/_SUCCESS"):
             continue
-        rows = raw[name].dropDuplicates(["id"])
+        staged_path = f"{root}/staged/{name}"
+        if not path_exists(spark, f"{staged_path}/_SUCCESS"):
+            raw[name].dropDuplicates(["id"]).write.mode("overwrite").parquet(staged_path)
+        rows = spark.read.schema(SCHEMAS[name]).parquet(staged_path)
         reasons = [_reasons(rows, name)]
         if name == "users":
             first = (rows.where(F.col("email").isNotNull()).groupBy("email")
@@ -298,8 +322,8 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
         for fk in fks:
             if fk.child != name:
                 continue
-            parent = spark.read.parquet(f"{root}/loaded/{fk.parent}").select(
-                F.col("id").alias("_pid"))
+            parent = _outcome_rows(spark, f"{root}/tables/{fk.parent}", fk.parent,
+                                   "accepted").select(F.col("id").alias("_pid"))
             keys = rows.where(F.col(fk.column).isNotNull()).select(
                 F.col(fk.column).alias("_pid")).distinct()
             missing = keys.join(parent, "_pid", "left_anti")
@@ -308,26 +332,32 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
         rejected = (reduce(DataFrame.unionByName, reasons).groupBy("id")
                     .agg(F.concat_ws(";", F.sort_array(F.collect_set("reason")))
                          .alias("reason")))
-        quarantine_path = f"{root}/quarantine/{name}"
-        rejected.select(F.lit(name).alias("table_name"), "id", "reason").write.mode(
-            "overwrite").parquet(quarantine_path)
-        rejected = spark.read.parquet(quarantine_path)
-        accepted = rows.join(rejected.select("id"), "id", "left_anti")
-        accepted.write.mode("overwrite").parquet(loaded_path)
+        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+        (rows.join(rejected, "id", "left").withColumn(OUTCOME, outcome)
+         .write.mode("overwrite").partitionBy(OUTCOME).parquet(table_path))
     stats = []
     for name in FEED_TABLES:
-        loaded = spark.read.parquet(f"{root}/loaded/{name}")
-        store.register(name, f"{root}/loaded/{name}",
+        table_path = f"{root}/tables/{name}"
+        loaded = _outcome_rows(spark, table_path, name, "accepted")
+        store.register(name, f"{table_path}/{OUTCOME}=accepted"
+                       if path_exists(spark, f"{table_path}/{OUTCOME}=accepted") else None,
                        loaded.agg(F.max("id")).first()[0])
-        read = raw[name].agg(F.count("*").alias("rows_read"),
-                             F.countDistinct("id").alias("_ids"))
-        quarantined = spark.read.parquet(f"{root}/quarantine/{name}").agg(
-            F.count("*").alias("rows_quarantined"))
-        stats.append(read.crossJoin(quarantined).crossJoin(
-            loaded.agg(F.count("*").alias("rows_loaded"))).select(
-            F.lit(name).alias("table_name"), "rows_read",
-            (F.col("rows_read") - F.col("_ids")).alias("rows_collapsed"),
-            "rows_quarantined", "rows_loaded"))
+        staged = spark.read.parquet(f"{root}/staged/{name}")
+        quarantined = _outcome_rows(spark, table_path, name, "quarantined", with_reason=True)
+        stats.append(raw[name].agg(F.count("*").alias("rows_read"))
+                     .crossJoin(staged.agg(F.count("*").alias("_ids")))
+                     .crossJoin(quarantined.agg(F.count("*").alias("rows_quarantined")))
+                     .crossJoin(loaded.agg(F.count("*").alias("rows_loaded")))
+                     .select(F.lit(name).alias("table_name"), "rows_read",
+                             (F.col("rows_read") - F.col("_ids")).alias("rows_collapsed"),
+                             "rows_quarantined", "rows_loaded"))
     store.commit()
     return reduce(DataFrame.unionByName, stats)
 
+
+def quarantine(spark: SparkSession, store_root: str) -> DataFrame:
+    """Rejected rows of an ingest run: table_name, id and reasons."""
+    return reduce(DataFrame.unionByName, [
+        _outcome_rows(spark, f"{store_root.rstrip('/')}/tables/{name}", name, "quarantined",
+                      with_reason=True).select(F.lit(name).alias("table_name"), "id", "reason")
+        for name in FEED_TABLES])

@@ -80,7 +80,7 @@ class TableStore:
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(version)
 
     # -- tables ---------------------------------------------------------
-    def register(self, name: str, location: str, mark: int | None = None) -> None:
+    def register(self, name: str, location: str | None, mark: int | None = None) -> None:
         old = self.entries().get(name, (None, None))[1]
         marks = [m for m in (old, mark) if m is not None]
         self.entries()[name] = (location, max(marks) if marks else None)

@@ -183,6 +183,14 @@ def test_ingest_quarantines_and_cascades(spark):
     again = {r.table_name: (r.rows_read, r.rows_collapsed, r.rows_quarantined, r.rows_loaded)
              for r in maintenance.ingest_tables(spark, t, root).collect()}
     assert again == stats
+    reasons = {(r.table_name, r.id): r.reason
+               for r in maintenance.quarantine(spark, root).collect()}
+    assert reasons[("users", 2)] == "duplicate_email"
+    assert reasons[("users", 3)] == "too_long:name"
+    assert reasons[("user_addresses", 1)] == "orphan:user_id"
+    assert reasons[("orders_composition", 1)] == "orphan:order_id"
+    loaded = TableStore(spark, root).tables()
+    assert [r.id for r in loaded.users.collect()] == [1]
 
 
 def test_ingest_balances_on_dirty_tables(spark, data_dir):

@@ -84,24 +84,30 @@ def bulk_append(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
     """All-or-nothing append of a validated batch; returns (table_name, rows_appended).
 
     Validation runs first: not-null and length rules, and ids unique within the
-    batch and against the stored rows.  Only then is one new snapshot written
-    (the stored rows plus the batch) and made current; a failure before the
-    commit leaves the table as it was.
+    batch and against the stored rows.  The stored ids are scanned only when a
+    batch id is not above the table's high-water mark.  Then only the batch is
+    written, as one more folder of the table, and a new manifest version makes
+    it visible; a failure before that commit leaves the table as it was.
     """
     spark = store.spark
     batch = batch.select([F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
-    current = store.read(table)
     bad_rules = column_violations(batch, table).limit(1).count()
     dup_in_batch = batch.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
-    clash = batch.select("id").join(current.select("id"), "id", "left_semi").limit(1).count()
+    mark = store.high_water_mark(table)
+    low = batch.agg(F.min("id")).first()[0]
+    clash = 0
+    if mark is not None and low is not None and low <= mark:
+        clash = (batch.select("id").join(store.read(table).select("id"), "id", "left_semi")
+                 .limit(1).count())
     if bad_rules or dup_in_batch or clash:
         raise ValidationError(
             f"{table}: batch rejected (rule violations: {bool(bad_rules)}, "
             f"duplicate ids: {bool(dup_in_batch)}, ids already stored: {bool(clash)})")
-    location = store.write_snapshot(table, current.unionByName(batch))
-    appended = spark.read.parquet(location).count() - current.count()
-    mark = spark.read.parquet(location).agg(F.max("id")).first()[0]
-    store.register(table, location, mark)
+    location = store.new_location(table)
+    batch.write.parquet(location)
+    written = spark.read.schema(SCHEMAS[table]).parquet(location)
+    appended, top = written.agg(F.count("*"), F.max("id")).first()
+    store.add_location(table, location, top)
     store.commit()
     return spark.createDataFrame([(table, int(appended))], "table_name string, rows_appended long")
 
@@ -339,8 +345,8 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
     for name in FEED_TABLES:
         table_path = f"{root}/tables/{name}"
         loaded = _outcome_rows(spark, table_path, name, "accepted")
-        store.register(name, f"{table_path}/{OUTCOME}=accepted"
-                       if path_exists(spark, f"{table_path}/{OUTCOME}=accepted") else None,
+        accepted = f"{table_path}/{OUTCOME}=accepted"
+        store.register(name, accepted if path_exists(spark, accepted) else None,
                        loaded.agg(F.max("id")).first()[0])
         staged = spark.read.parquet(f"{root}/staged/{name}")
         quarantined = _outcome_rows(spark, table_path, name, "quarantined", with_reason=True)

@@ -1,11 +1,12 @@
 """A folder of Parquet tables with snapshots and id high-water marks.
 
-Parquet files are immutable, so every change (delete, reset, append of a
-validated batch) writes a new snapshot of the changed tables and leaves the
-previous one untouched.  A small manifest maps each table to its current
-snapshot folder and records the largest id the table ever held, so id
-assignment continues above it after deletes or a reset.  The manifest holds one
-row per table and is the only thing the driver reads back.
+Parquet files are immutable, so a delete or reset writes a new snapshot of the
+changed tables and leaves the previous one untouched, while an append writes
+only the new batch as one more folder of its table.  A small manifest maps each
+table to its current folders and records the largest id the table ever held,
+so id assignment continues above it after deletes or a reset.  The manifest
+holds one row per table and is the only thing the driver reads back; writing a
+new manifest version is what makes a change visible.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from mealgrid.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("location", T.StringType()),
+    T.StructField("locations", T.ArrayType(T.StringType())),
     T.StructField("high_water_mark", T.LongType()),
 ])
 
@@ -51,7 +52,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: dict[str, tuple[str | None, int | None]] | None = None
+        self._entries: dict[str, tuple[tuple[str, ...], int | None]] | None = None
 
     # -- manifest -------------------------------------------------------
     def _versions(self) -> str:
@@ -63,42 +64,54 @@ class TableStore:
                 if path_exists(self.spark, f"{p}/_SUCCESS")]
         return max(done) if done else None
 
-    def entries(self) -> dict[str, tuple[str | None, int | None]]:
+    def entries(self) -> dict[str, tuple[tuple[str, ...], int | None]]:
         if self._entries is None:
             self._entries = {}
             current = self._current_version()
             if current is not None:
                 rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(current).collect()
-                self._entries = {r.table_name: (r.location, r.high_water_mark) for r in rows}
+                self._entries = {r.table_name: (tuple(r.locations or ()), r.high_water_mark)
+                                 for r in rows}
         return self._entries
 
     def _save(self) -> None:
         # Each commit writes a new manifest version; readers take the newest one
         # that finished, so a stop during a commit leaves the previous state.
-        rows = [(n, loc, mark) for n, (loc, mark) in sorted(self.entries().items())]
+        rows = [(n, list(locs), mark) for n, (locs, mark) in sorted(self.entries().items())]
         version = f"{self._versions()}/v-{time.time_ns():020d}"
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.parquet(version)
 
     # -- tables ---------------------------------------------------------
+    def _mark(self, name: str, mark: int | None) -> int | None:
+        marks = [m for m in (self.high_water_mark(name), mark) if m is not None]
+        return max(marks) if marks else None
+
     def register(self, name: str, location: str | None, mark: int | None = None) -> None:
-        old = self.entries().get(name, (None, None))[1]
-        marks = [m for m in (old, mark) if m is not None]
-        self.entries()[name] = (location, max(marks) if marks else None)
+        """Make ``location`` the whole table (or an empty table when None) on commit."""
+        locations = (location,) if location else ()
+        self.entries()[name] = (locations, self._mark(name, mark))
+
+    def add_location(self, name: str, location: str, mark: int | None = None) -> None:
+        """Add a folder of new rows to a table on commit; stored folders stay as they are."""
+        self.entries()[name] = (self.locations(name) + (location,), self._mark(name, mark))
+
+    def locations(self, name: str) -> tuple[str, ...]:
+        return self.entries().get(name, ((), None))[0]
 
     def commit(self) -> None:
         self._save()
 
     def read(self, name: str) -> DataFrame:
-        location = self.entries().get(name, (None, None))[0]
-        if location is None:
+        locations = self.locations(name)
+        if not locations:
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(location)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*locations)
 
     def tables(self) -> Tables:
         return Tables(self.spark, None, {n: self.read(n) for n in SCHEMAS})
 
     def high_water_mark(self, name: str) -> int | None:
-        return self.entries().get(name, (None, None))[1]
+        return self.entries().get(name, ((), None))[1]
 
     def new_location(self, name: str) -> str:
         return f"{self.root}/{name}/snapshot-{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,7 @@ collects keys to the driver or gathers a table into one task.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,11 @@ class GenConfig:
     scale: int = 1000
     seed: int = 42
     as_of: dt.date = dt.date(2024, 12, 31)
+    # Per-table id offsets: new ids start above them (a store's high-water marks).
+    id_offsets: tuple[tuple[str, int], ...] = ()
+
+    def offset(self, table: str) -> int:
+        return dict(self.id_offsets).get(table, 0)
 
 
 def _conform(df: DataFrame, table: str, schema=None) -> DataFrame:
@@ -59,9 +64,9 @@ def _conform(df: DataFrame, table: str, schema=None) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _dense(df: DataFrame, order_by: list[str]) -> DataFrame:
-    """Replace the order columns' position by dense ids 1.. in that order."""
-    return assign_ids(df, order_by, 0)
+def _dense(df: DataFrame, order_by: list[str], start: int = 0) -> DataFrame:
+    """Dense ids ``start + 1, start + 2, ...`` in ``order_by`` order."""
+    return assign_ids(df, order_by, start)
 
 
 def _ordinals(parent: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +130,8 @@ def assign_cohorts(suppliers: DataFrame, seed: int = 42, n: int = 3) -> DataFram
 # ------------------------------------------------------------------ people
 def generate_users(spark: SparkSession, cfg: GenConfig, schema=None) -> DataFrame:
     s = cfg.seed
-    base = spark.range(1, 50 * cfg.scale + 1)
+    o = cfg.offset("users")
+    base = spark.range(o + 1, o + 50 * cfg.scale + 1)
     name = pick(s, "name", FIRST_NAMES, "id")
     surname = pick(s, "surname", SURNAMES, "id")
     email = F.concat(F.lower(name), F.lit("."), F.lower(surname), F.lit("."), F.col("id"),
@@ -148,7 +154,8 @@ def generate_user_cards(users: DataFrame, cfg: GenConfig) -> DataFrame:
                  digits(s, "card", 13, "user_id", "slot")))
     cards = per_user.withColumn("body", body).withColumn(
         "number", F.concat("body", luhn_check_digit(F.col("body"), 15)))
-    return _conform(_dense(cards.select("user_id", "slot", "number"), ["user_id", "slot"]),
+    return _conform(_dense(cards.select("user_id", "slot", "number"), ["user_id", "slot"],
+                           cfg.offset("user_cards")),
                     "user_cards")
 
 
@@ -166,13 +173,15 @@ def generate_user_addresses(users: DataFrame, cfg: GenConfig) -> DataFrame:
         "user_id", F.explode(F.sequence(F.lit(1), between(s, "addresses", 1, 9, "user_id").cast("int")))
         .alias("slot"))
     rows = rows.withColumn("address", _address(s, "user_id", "slot"))
-    return _conform(_dense(rows.select("user_id", "slot", "address"), ["user_id", "slot"]),
+    return _conform(_dense(rows.select("user_id", "slot", "address"), ["user_id", "slot"],
+                           cfg.offset("user_addresses")),
                     "user_addresses")
 
 
 def generate_couriers(spark: SparkSession, cfg: GenConfig, schema=None) -> DataFrame:
     s = cfg.seed
-    base = spark.range(1, cfg.scale + 1)
+    o = cfg.offset("couriers")
+    base = spark.range(o + 1, o + cfg.scale + 1)
     return _conform(base.select(
         "id", F.concat(pick(s, "courier_name", FIRST_NAMES, "id"), F.lit(" "),
                        pick(s, "courier_surname", SURNAMES, "id")).alias("name"),
@@ -190,7 +199,8 @@ def _recent_time(s: int, name: str, as_of: dt.date, *keys) -> F.Column:
 
 def generate_payments(spark: SparkSession, cards: DataFrame, cfg: GenConfig) -> DataFrame:
     s = cfg.seed
-    base = spark.range(1, 300 * cfg.scale + 1)
+    o = cfg.offset("payments")
+    base = spark.range(o + 1, o + 300 * cfg.scale + 1)
     kind = between(s, "method", 0, 6, "id")
     method = F.when(kind == 0, "cash").when(kind == 1, "card").otherwise("online")
     pays = base.select("id", method.alias("method"),
@@ -208,7 +218,7 @@ def generate_orders(users: DataFrame, couriers: DataFrame, payments: DataFrame,
                     cfg: GenConfig) -> DataFrame:
     s = cfg.seed
     pays = payments.select(F.col("id").alias("payment_id"))
-    numbered = assign_ids(pays, ["payment_id"], 0)
+    numbered = assign_ids(pays, ["payment_id"], cfg.offset("delivery_orders"))
     with_user = sample_foreign_key(numbered, users, s, "order_user").withColumnRenamed(
         "parent_id", "user_id")
     with_courier = sample_foreign_key(with_user, couriers, s, "order_courier").withColumnRenamed(
@@ -226,7 +236,8 @@ def generate_orders(users: DataFrame, couriers: DataFrame, payments: DataFrame,
 # ------------------------------------------------------------------ menu
 def generate_suppliers(spark: SparkSession, cfg: GenConfig, schema=None) -> DataFrame:
     s = cfg.seed
-    base = spark.range(1, max(5, cfg.scale // 10) + 1)
+    o = cfg.offset("suppliers")
+    base = spark.range(o + 1, o + max(5, cfg.scale // 10) + 1)
     name = F.concat(pick(s, "brand", BRAND_WORDS, "id"), F.lit(" "),
                     pick(s, "brand_street", STREETS, "id"), F.lit(" "),
                     pick(s, "brand_kind", BRAND_KINDS, "id"), F.lit(" No."), F.col("id"))
@@ -258,7 +269,8 @@ def _menu_items(suppliers: DataFrame, templates: DataFrame, kind: str, cohorts:
     items = items.select(
         "*", (100 + between(s, f"{kind}_cost", 0, 989, "supplier_id", "slot") * 10).alias("cost"),
         rating(s, f"{kind}_rating", "supplier_id", "slot").alias("rating"))
-    return _dense(items, ["supplier_id", "slot"])
+    return _dense(items, ["supplier_id", "slot"],
+                  cfg.offset("dishes" if kind == "dish" else "commodities"))
 
 
 def generate_dishes(suppliers: DataFrame, templates: DataFrame, cfg: GenConfig) -> DataFrame:
@@ -296,13 +308,15 @@ def generate_order_lines(orders: DataFrame, dishes: DataFrame, commodities: Data
         "order_id", "slot", F.lit(None).cast("long").alias("dish_id"),
         F.col("parent_id").alias("commodity_id"))
     lines = dish_slots.unionByName(good_slots)
-    return _conform(_dense(lines, ["order_id", "slot"]), "orders_composition")
+    return _conform(_dense(lines, ["order_id", "slot"], cfg.offset("orders_composition")),
+                    "orders_composition")
 
 
-def generate_categories(spark: SparkSession, templates: DataFrame, schema=None) -> DataFrame:
+def generate_categories(spark: SparkSession, templates: DataFrame, schema=None,
+                        start: int = 0) -> DataFrame:
     names = templates.where(F.col("category").isNotNull()).select(
         F.col("category").alias("name")).distinct()
-    return _conform(assign_ids(names, ["name"], 0), "categories", schema)
+    return _conform(assign_ids(names, ["name"], start), "categories", schema)
 
 
 def generate_category_links(categories: DataFrame, dishes: DataFrame, commodities: DataFrame,
@@ -319,12 +333,14 @@ def generate_category_links(categories: DataFrame, dishes: DataFrame, commoditie
         F.when(F.col("kind") == 0, F.col("item")).alias("dish_id"),
         F.when(F.col("kind") == 1, F.col("item")).alias("commodity_id"),
         F.col("parent_id").alias("category_id"))
-    return _conform(_dense(rows, ["kind", "item"]), "categories_to_targets")
+    return _conform(_dense(rows, ["kind", "item"], cfg.offset("categories_to_targets")),
+                    "categories_to_targets")
 
 
 def generate_discounts(spark: SparkSession, cfg: GenConfig) -> DataFrame:
     s = cfg.seed
-    base = spark.range(1, max(5, cfg.scale // 2) + 1)
+    o = cfg.offset("discounts")
+    base = spark.range(o + 1, o + max(5, cfg.scale // 2) + 1)
     kind = between(s, "discount_type", 0, 2, "id")
     dtype = F.when(kind == 0, "percentage").when(kind == 1, "const").otherwise("extra_for_free")
     terms = (F.when(kind == 0, F.to_json(F.struct(
@@ -364,7 +380,8 @@ def generate_discount_links(discounts: DataFrame, dishes: DataFrame, commodities
                                   s, "discount_goods").select(
         F.lit(1).alias("kind"), F.col("group_id").alias("discount_id"), "slot",
         F.lit(None).cast("long").alias("dish_id"), F.col("pool_id").alias("commodity_id"))
-    return _conform(_dense(d.unionByName(c), ["discount_id", "kind", "slot"]),
+    return _conform(_dense(d.unionByName(c), ["discount_id", "kind", "slot"],
+                           cfg.offset("discount_to_targets")),
                     "discount_to_targets")
 
 
@@ -373,16 +390,24 @@ def generate_dataset(spark: SparkSession, store: TableStore, cfg: GenConfig,
                      reset: bool = False) -> DataFrame:
     """Generate all tables with valid keys into ``store``, optionally after a reset.
 
-    Tables are written parents first and children read their parents back from
-    the store, so each job's lineage starts at a written table.
+    Like serial keys, new ids continue above each table's high-water mark, which
+    a reset keeps; without a reset the new rows are added to what is stored.
+    Tables are written parents first, and children are generated from the
+    parent rows of this run read back from their written folder, so each job's
+    lineage starts at a written table and old parents gain no new children.
+    Nothing is visible until the final manifest commit.
     """
     if reset:
         reset_store(store, tuple(SCHEMAS))
     templates = builtin_templates(spark)
 
+    cfg = replace(cfg, id_offsets=tuple((n, store.high_water_mark(n) or 0) for n in SCHEMAS))
+
     def put(name: str, df: DataFrame) -> DataFrame:
-        store.register(name, store.write_snapshot(name, df))
-        return store.read(name)
+        location = store.write_snapshot(name, df)
+        written = spark.read.schema(SCHEMAS[name]).parquet(location)
+        store.add_location(name, location, written.agg(F.max("id")).first()[0])
+        return written
 
     users = put("users", generate_users(spark, cfg))
     cards = put("user_cards", generate_user_cards(users, cfg))
@@ -394,13 +419,11 @@ def generate_dataset(spark: SparkSession, store: TableStore, cfg: GenConfig,
     dishes = put("dishes", generate_dishes(suppliers, templates, cfg))
     commodities = put("commodities", generate_commodities(suppliers, templates, cfg))
     put("orders_composition", generate_order_lines(orders, dishes, commodities, cfg))
-    categories = put("categories", generate_categories(spark, templates))
+    categories = put("categories", generate_categories(spark, templates,
+                                                       start=cfg.offset("categories")))
     put("categories_to_targets", generate_category_links(categories, dishes, commodities, cfg))
     discounts = put("discounts", generate_discounts(spark, cfg))
     put("discount_to_targets", generate_discount_links(discounts, dishes, commodities, cfg))
-    for name in SCHEMAS:
-        store.register(name, store.entries()[name][0],
-                       store.read(name).agg(F.max("id")).first()[0])
     store.commit()
     return reduce(DataFrame.unionByName, [
         store.read(n).agg(F.lit(n).alias("table_name"), F.count("*").alias("row_count"))

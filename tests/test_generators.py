@@ -186,3 +186,27 @@ def test_categories_are_distinct_groups(spark):
     cats = rows_of_spark(G.generate_categories(spark, builtin_templates(spark)))
     names = [r[1] for r in cats]
     assert len(names) == len(set(names)) == 12
+
+
+def test_second_run_continues_ids_and_adds_rows(spark):
+    small = G.GenConfig(scale=2, seed=5)
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="mealgrid-gen2-"), "store"))
+    first = {r.table_name: r.row_count
+             for r in G.generate_dataset(spark, store, small, reset=True).collect()}
+    again = TableStore(spark, store.root)
+    second = {r.table_name: r.row_count
+              for r in G.generate_dataset(spark, again, small).collect()}
+    assert second["users"] == 2 * first["users"]
+    t = TableStore(spark, store.root).tables()
+    assert integrity.check_unique(spark, t).count() == 0
+    assert integrity.check_foreign_keys(spark, t, tuple(FEED_TABLES)).count() == 0
+    ids = sorted(r.id for r in t.users.collect())
+    assert ids == list(range(1, 2 * first["users"] + 1))
+    # Cards of the second run belong to users of the second run only.
+    new_users = first["users"]
+    cards = TableStore(spark, store.root).read("user_cards").where(F.col("id") > first["user_cards"])
+    assert cards.where(F.col("user_id") <= new_users).count() == 0
+    reset = TableStore(spark, store.root)
+    G.generate_dataset(spark, reset, small, reset=True).collect()
+    after = TableStore(spark, store.root).read("users").agg(F.min("id"), F.count("*")).first()
+    assert tuple(after) == (2 * first["users"] + 1, first["users"])

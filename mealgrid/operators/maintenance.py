@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 from functools import reduce
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,11 +141,14 @@ def doomed_rows(t: Tables, table: str, condition: Column, tables=FEED_TABLES,
     return doomed
 
 
-def apply_delete(t: Tables, doomed: dict[str, DataFrame], tables=FEED_TABLES):
-    """New table frames after a delete, and per-table counts of deleted and nulled rows.
+def apply_delete(t: Tables, doomed: dict[str, DataFrame], tables=FEED_TABLES,
+                 carry: tuple[str, ...] = ()):
+    """Every row of each changed table, marked, and per-table counts.
 
-    Deleted rows are anti-joined away by id; set-null keys that name a deleted
-    parent are cleared.  Counts are of stored rows, repeated rows each time.
+    Each marked frame has the table's columns (set-null keys that name a
+    deleted parent already cleared), the ``carry`` columns, ``_deleted`` and
+    ``_touched`` (deleted or changed).  Deleted rows are found by id.  Counts
+    are of stored rows, repeated rows each time.
     """
     fks = foreign_keys(tables)
     changed: dict[str, DataFrame] = {}
@@ -176,7 +180,8 @@ def apply_delete(t: Tables, doomed: dict[str, DataFrame], tables=FEED_TABLES):
                     c = F.when(F.coalesce(F.col(f"_hit_{fk.column}"), F.lit(False)),
                                F.lit(None).cast(field.dataType)).otherwise(c)
             cols.append(c.alias(field.name))
-        changed[name] = marked.where(~F.col("_deleted")).select(cols)
+        changed[name] = marked.select(*cols, *carry, "_deleted",
+                                      (F.col("_deleted") | F.col("_nulled")).alias("_touched"))
         stats.append(marked.agg(
             F.lit(name).alias("table_name"),
             F.count(F.when(F.col("_deleted"), 1)).alias("rows_deleted"),
@@ -184,16 +189,28 @@ def apply_delete(t: Tables, doomed: dict[str, DataFrame], tables=FEED_TABLES):
     return changed, reduce(DataFrame.unionByName, stats)
 
 
+def _file_key(path: str) -> tuple[str, str, str]:
+    parts = urlparse(path)
+    return parts.scheme or "file", parts.netloc, unquote(parts.path)
+
+
 def delete_cascade(store: TableStore, table: str, condition: Column,
                    tables=FEED_TABLES) -> DataFrame:
     """Delete rows of ``table`` matching ``condition`` and everything that cascades.
 
     Doomed id sets are decided parents first and written to the store before
-    their children are decided.  Every changed table gets a new snapshot; the
-    manifest switches to them in one commit.  Returns per-table counts.
+    their children are decided.  Changes are copy-on-write per file: only the
+    files holding a deleted or changed row are rewritten, every other file of
+    the table is kept as it is, and the manifest switches to the new file sets
+    in one commit.  Returns per-table counts.
     """
     spark = store.spark
-    t = store.tables()
+    frames = {}
+    for name in SCHEMAS:
+        df = store.read(name)
+        source = F.col("_metadata.file_path") if store.locations(name) else F.lit(None)
+        frames[name] = df.select("*", source.cast("string").alias("_file"))
+    t = Tables(spark, None, frames)
     run = new_run_dir(spark, "delete")
 
     def materialize(name: str, ids: DataFrame) -> DataFrame:
@@ -201,10 +218,18 @@ def delete_cascade(store: TableStore, table: str, condition: Column,
         return spark.read.parquet(f"{run}/doomed/{name}")
 
     doomed = doomed_rows(t, table, condition, tables, materialize)
-    changed, stats = apply_delete(t, doomed, tables)
+    marked, stats = apply_delete(t, doomed, tables, carry=("_file",))
     stats.write.parquet(f"{run}/stats")
-    for name, df in changed.items():
-        store.register(name, store.write_snapshot(name, df))
+    for name, df in marked.items():
+        # One path per touched file: bounded by the table's file count.
+        touched = [r[0] for r in df.where("_touched").select("_file").distinct().collect()]
+        if not touched:
+            continue
+        hit = {_file_key(f) for f in touched}
+        kept = [f for f in store.read(name).inputFiles() if _file_key(f) not in hit]
+        rewritten = (df.where(F.col("_file").isin(touched) & ~F.col("_deleted"))
+                     .select(*SCHEMAS[name].names))
+        store.set_locations(name, kept + [store.write_snapshot(name, rewritten)])
     store.commit()
     return spark.read.parquet(f"{run}/stats")
 

@@ -95,6 +95,10 @@ class TableStore:
         """Add a folder of new rows to a table on commit; stored folders stay as they are."""
         self.entries()[name] = (self.locations(name) + (location,), self._mark(name, mark))
 
+    def set_locations(self, name: str, locations: list[str]) -> None:
+        """Make these files or folders the whole table on commit; the mark is kept."""
+        self.entries()[name] = (tuple(locations), self.high_water_mark(name))
+
     def locations(self, name: str) -> tuple[str, ...]:
         return self.entries().get(name, ((), None))[0]
 

@@ -314,3 +314,31 @@ def test_ingest_matches_brute_force(spark, data_dir, folder):
         read, ids = con.execute(f"SELECT COUNT(*), COUNT(DISTINCT id) FROM {name}").fetchone()
         loaded = con.execute(f"SELECT COUNT(*) FROM a_{name}").fetchone()[0]
         assert got[name] == (read, read - ids, ids - loaded, loaded), name
+
+
+def test_delete_rewrites_only_touched_files(spark, data_dir):
+    root = os.path.join(scratch(), "store")
+    store = TableStore(spark, root)
+    orders = Tables(spark, os.path.join(data_dir, "sf0.01")).orders
+    # Four folders of orders; only the one holding order 7 has rows of user 987654.
+    parts = []
+    for i in range(4):
+        part = orders.where(F.col("id") % 4 == i)
+        if i == 3:
+            part = part.withColumn("user_id", F.when(F.col("id") == 7, 987654)
+                                   .otherwise(F.col("user_id")))
+        loc = store.write_snapshot("delivery_orders", part)
+        parts.append(loc)
+    store.set_locations("delivery_orders", parts)
+    store.register("users", store.write_snapshot("users", spark.createDataFrame(
+        [(987654, None, None, None, None, "0" * 64)], SCHEMAS["users"])), 987654)
+    store.commit()
+    before = set(TableStore(spark, root).read("delivery_orders").inputFiles())
+    stats = {r.table_name: r.rows_deleted for r in
+             maintenance.delete_cascade(store, "users", F.col("id") == 987654).collect()}
+    assert stats["users"] == 1 and stats["delivery_orders"] == 1
+    after_store = TableStore(spark, root)
+    after = set(after_store.read("delivery_orders").inputFiles())
+    assert len(before - after) >= 1 and len(before & after) >= 3
+    assert after_store.read("delivery_orders").count() == orders.count() - 1
+    assert after_store.read("delivery_orders").where("id = 7").count() == 0

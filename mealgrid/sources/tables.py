@@ -48,7 +48,7 @@ def _as_declared_timestamps(found, declared):
         for f in found.fields])
 
 
-_RESOLVED: dict[tuple[int, str], tuple[int, DataFrame]] = {}
+_RESOLVED: dict[tuple[str, int, str], tuple[int, DataFrame]] = {}
 
 
 def _modified(spark: SparkSession, location: str) -> int:
@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     location's modification time changes.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    key = (id(spark), location)
+    key = (spark.sparkContext.applicationId, id(spark), location)
     stamp = _modified(spark, location)
     hit = _RESOLVED.get(key)
     if hit is not None and hit[0] == stamp:

@@ -33,7 +33,8 @@ def recent_orders(spark: SparkSession, source, as_of="2024-12-31", months: int =
             .join(payments, "payment_id", "left").join(couriers, "courier_id", "left")
             .select(*ORDER_COLUMNS, "payment_method", "payment_status", "courier_name",
                     "courier_rating")
-            .orderBy(F.col("timestamp").desc()))
+            # The id splits a run of equal times across range partitions.
+            .orderBy(F.col("timestamp").desc(), F.col("id")))
 
 
 RECENT_ORDERS_SQL = """
@@ -75,7 +76,8 @@ def order_dayparts(spark: SparkSession, source) -> DataFrame:
     """
     t = Tables.of(spark, source)
     return (t.orders.withColumn("delivery_time_category", _daypart("timestamp"))
-            .orderBy(F.col("timestamp").asc_nulls_last()))
+            # The id splits a run of equal (or null) times across range partitions.
+            .orderBy(F.col("timestamp").asc_nulls_last(), F.col("id")))
 
 
 ORDER_DAYPARTS_SQL = """

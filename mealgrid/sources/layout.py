@@ -25,12 +25,12 @@ ORDERS_LAID_OUT = T.StructType(SCHEMAS["delivery_orders"].fields
 def write_orders_by_month(orders: DataFrame, path: str) -> None:
     """Write orders partitioned by ``order_month`` and sorted by user and time.
 
-    Range partitioning on (month, user, time) keeps every task's output to a
-    few months and splits a hot buyer's orders across tasks by time, so no
-    task writes a whole month or a whole account.  Undated orders land in the
+    Range partitioning on (month, user, time, id) keeps every task's output to
+    a few months and splits a hot buyer's orders across tasks by time and id,
+    so no task writes a whole month or a whole account.  Undated orders land in the
     null partition.
     """
-    keys = ["order_month", "user_id", "timestamp"]
+    keys = ["order_month", "user_id", "timestamp", "id"]
     (orders.withColumn("order_month", F.to_date(month_start("timestamp")))
      .repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.partitionBy("order_month").parquet(path))

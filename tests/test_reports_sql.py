@@ -65,6 +65,7 @@ REPORTS = [
     (O.payment_method_mix, O.PAYMENT_METHOD_MIX_SQL, None),
     (O.courier_monthly_performance, O.COURIER_MONTHLY_PERFORMANCE_SQL, None),
     (O.hourly_demand, O.HOURLY_DEMAND_SQL, None),
+    (C.delivery_address_matches, C.DELIVERY_ADDRESS_MATCHES_SQL, None),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -114,3 +115,28 @@ def test_approx_quantiles_rank_within_one_percent(spark, data_dir):
         hi = sum(1 for x in values if x <= v)
         target = q * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_card_number_formats_brute_force(spark, data_dir, folder):
+    import re
+
+    from mealgrid.functions.draws import luhn_valid
+    from mealgrid.sources.tables import Tables
+
+    path = os.path.join(data_dir, folder)
+    expected = {}
+    for r in Tables(spark, path).user_cards.collect():
+        n = r.number or ""
+        if re.fullmatch(r"[0-9]{16}", n):
+            kind = "plain"
+        elif re.fullmatch(r"[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}", n):
+            kind = "spaced"
+        else:
+            kind = "malformed"
+        ok = kind != "malformed" and luhn_valid(n.replace(" ", ""))
+        cards, valid = expected.get(kind, (0, 0))
+        expected[kind] = (cards + 1, valid + ok)
+    got = {r.number_format: (r.cards, r.luhn_valid)
+           for r in C.card_number_formats(spark, path).collect()}
+    assert got == expected

@@ -223,6 +223,43 @@ def test_line_stream_restarts_without_loss_or_repeats(spark, data_dir):
     assert out.count() == src.distinct().count() == out.select("id").distinct().count()
 
 
+def test_first_row_per_id_keeps_first_copy_in_order():
+    # Made-up ids with repeats inside and across batches, and null ids.
+    ids = [[5, 1, 5, None, 2], [1, 7, None, 7, 3], [], [2, 8]]
+    batches = [pa.RecordBatch.from_pydict({"id": pa.array(b, pa.int64()),
+                                           "pos": pa.array(range(len(b)), pa.int64())})
+               for b in ids]
+    got = [(row["id"], row["pos"]) for out in order_lines.first_row_per_id(iter(batches))
+           for row in out.to_pylist()]
+    seen, expected = set(), []
+    for b in ids:
+        for pos, key in enumerate(b):
+            if key not in seen:
+                seen.add(key)
+                expected.append((key, pos))
+    assert got == expected
+
+
+def test_line_stream_collapses_hot_replays(spark, data_dir):
+    src = Tables(spark, os.path.join(data_dir, "sf0.001")).lines_stored
+    hot = src.limit(1)
+
+    def copies(n):
+        return hot.select(*src.columns, F.explode(F.sequence(F.lit(1), F.lit(n))).alias("copy"))
+
+    landing, root = scratch(), scratch()
+    land(src.unionByName(copies(20000).drop("copy")), landing, "orders_composition-1.parquet")
+    land(copies(5000).drop("copy"), landing, "orders_composition-2.parquet")
+    before = spark.conf.get(order_lines.STATE_STORE_CONF)
+    out = order_lines.stream_ingest_order_lines(spark, landing, root)
+    assert spark.conf.get(order_lines.STATE_STORE_CONF) == before
+    assert sorted(rows_of_spark(out), key=str) == sorted(rows_of_spark(src.distinct()), key=str)
+    offsets = os.path.join(root, "_checkpoint", "offsets")
+    logged = "".join(open(os.path.join(offsets, f)).read() for f in os.listdir(offsets)
+                     if not f.startswith("."))
+    assert order_lines.ROCKSDB_STATE_STORE in logged
+
+
 def test_monthly_count_stream_restart_same_totals(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     orders = Tables(spark, path).orders

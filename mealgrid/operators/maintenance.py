@@ -375,13 +375,11 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
                        loaded.agg(F.max("id")).first()[0])
         staged = spark.read.parquet(f"{root}/staged/{name}")
         quarantined = _outcome_rows(spark, table_path, name, "quarantined", with_reason=True)
-        stats.append(raw[name].agg(F.count("*").alias("rows_read"))
-                     .crossJoin(staged.agg(F.count("*").alias("_ids")))
-                     .crossJoin(quarantined.agg(F.count("*").alias("rows_quarantined")))
-                     .crossJoin(loaded.agg(F.count("*").alias("rows_loaded")))
-                     .select(F.lit(name).alias("table_name"), "rows_read",
-                             (F.col("rows_read") - F.col("_ids")).alias("rows_collapsed"),
-                             "rows_quarantined", "rows_loaded"))
+        stats.append(raw[name].agg(F.count("*").alias("rows_read")).select(
+            F.lit(name).alias("table_name"), "rows_read",
+            (F.col("rows_read") - staged.agg(F.count("*")).scalar()).alias("rows_collapsed"),
+            quarantined.agg(F.count("*")).scalar().alias("rows_quarantined"),
+            loaded.agg(F.count("*")).scalar().alias("rows_loaded")))
     store.commit()
     return reduce(DataFrame.unionByName, stats)
 

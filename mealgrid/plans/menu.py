@@ -107,8 +107,9 @@ def least_ordered_dishes(spark: SparkSession, source) -> DataFrame:
     t = Tables.of(spark, source)
     counted = (t.dishes.join(dish_line_counts(t).withColumnRenamed("dish_id", "id"), "id", "left")
                .withColumn("order_count", F.coalesce("lines", F.lit(0)).cast("long")))
-    fewest = F.broadcast(counted.agg(F.min("order_count").alias("fewest")))
-    return (counted.crossJoin(fewest).where(F.col("order_count") == F.col("fewest"))
+    # The minimum is an uncorrelated scalar subquery: computed once, then a literal.
+    fewest = counted.agg(F.min("order_count")).scalar()
+    return (counted.where(F.col("order_count") == fewest)
             .select(*DISH_COLUMNS, "order_count"))
 
 
@@ -132,10 +133,10 @@ def premium_categories(spark: SparkSession, source, more_than: int = 10) -> Data
     t = Tables.of(spark, source)
     stats = (_category_dishes(t).groupBy(F.col("category_id").alias("id"))
              .agg(F.countDistinct("dish_id").alias("dish_count"),
-                  F.sum("cost").alias("s"), F.count("*").alias("n"))
-             .crossJoin(_global_mean(t.dishes, "cost")))
+                  F.sum("cost").alias("s"), F.count("*").alias("n")))
+    g = _global_mean(t.dishes, "cost")
     chosen = (stats.where((F.col("dish_count") > more_than)
-                          & (F.col("s") * F.col("g_n") > F.col("g_sum") * F.col("n")))
+                          & (F.col("s") * g["g_n"] > g["g_sum"] * F.col("n")))
               .select("id", "dish_count",
                       mean_double(F.col("s"), F.col("n")).alias("avg_category_cost")))
     return t.categories.join(chosen, "id").select("id", "name", "dish_count",

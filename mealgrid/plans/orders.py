@@ -194,10 +194,9 @@ def hourly_demand(spark: SparkSession, source) -> DataFrame:
     dated = t.orders.where(F.col("timestamp").isNotNull())
     counts = dated.groupBy((F.weekday("timestamp") + 1).alias("weekday"),
                            F.hour("timestamp").alias("hour")).agg(F.count("*").alias("orders"))
-    # A global count is one row, so broadcasting it is safe at any scale.
-    total = F.broadcast(dated.agg(F.count("*").alias("total")))
-    return counts.crossJoin(total).select(
-        "weekday", "hour", "orders", (F.col("orders") / F.col("total")).alias("share"))
+    # The global count is an uncorrelated scalar subquery: computed once, then a literal.
+    total = dated.agg(F.count("*")).scalar()
+    return counts.select("weekday", "hour", "orders", (F.col("orders") / total).alias("share"))
 
 
 HOURLY_DEMAND_SQL = """

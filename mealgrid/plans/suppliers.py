@@ -8,7 +8,7 @@ large share of all lines is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
@@ -234,13 +234,13 @@ FROM suppliers s LEFT JOIN items i ON i.supplier_id = s.id GROUP BY s.id, s.name
 """
 
 
-def _global_mean(df: DataFrame, col: str) -> DataFrame:
-    """One-row frame with the sum and count of a column over all rows.
+def _global_mean(df: DataFrame, col: str) -> Column:
+    """The sum and count of a column over all rows, as a struct (``g_sum``, ``g_n``).
 
-    A global aggregate always has exactly one row, so broadcasting it is safe
-    at any scale.
+    An uncorrelated scalar subquery: Spark runs the global aggregate once and
+    uses its single row as a literal, so no join is planned.
     """
-    return F.broadcast(df.agg(F.sum(col).alias("g_sum"), F.count(col).alias("g_n")))
+    return df.agg(F.struct(F.sum(col).alias("g_sum"), F.count(col).alias("g_n"))).scalar()
 
 
 def premium_suppliers(spark: SparkSession, source) -> DataFrame:
@@ -250,8 +250,8 @@ def premium_suppliers(spark: SparkSession, source) -> DataFrame:
     ``cost <= sum / n`` is tested as ``cost * n <= sum``.
     """
     t = Tables.of(spark, source)
-    cheap = (t.dishes.crossJoin(_global_mean(t.dishes, "cost"))
-             .where(F.col("cost") * F.col("g_n") <= F.col("g_sum"))
+    g = _global_mean(t.dishes, "cost")
+    cheap = (t.dishes.where(F.col("cost") * g["g_n"] <= g["g_sum"])
              .select(F.col("supplier_id").alias("id")))
     return t.suppliers.join(cheap, "id", "left_anti")
 
@@ -278,8 +278,8 @@ FROM (SELECT supplier_id, COUNT(*) AS n FROM dishes GROUP BY 1)
 def above_average_suppliers(spark: SparkSession, source) -> DataFrame:
     """Suppliers whose exact mean dish rating beats the mean rating of all dishes."""
     t = Tables.of(spark, source)
-    stats = _dish_stats(t).crossJoin(_global_mean(t.dishes, "rating"))
-    chosen = (stats.where(F.col("s") * F.col("g_n") > F.col("g_sum") * F.col("n"))
+    g = _global_mean(t.dishes, "rating")
+    chosen = (_dish_stats(t).where(F.col("s") * g["g_n"] > g["g_sum"] * F.col("n"))
               .select("id", mean_double(F.col("s"), F.col("n")).alias("supplier_avg_rating")))
     return attach(chosen, t.suppliers)
 

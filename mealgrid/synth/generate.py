@@ -15,7 +15,7 @@ import datetime as dt
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.draws import between, digits, draw, luhn_check_digit, pick, rating, uniform
@@ -69,12 +69,12 @@ def _dense(df: DataFrame, order_by: list[str], start: int = 0) -> DataFrame:
     return assign_ids(df, order_by, start)
 
 
-def _ordinals(parent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense 0-based ordinal of each parent id, and a one-row frame with their count."""
+def _ordinals(parent: DataFrame) -> tuple[DataFrame, Column]:
+    """Dense 0-based ordinal of each parent id, and their count as a scalar subquery."""
     ids = parent.select("id").distinct()
     numbered = assign_ids(ids.select(F.col("id").alias("pid")), ["pid"], -1)
     numbered = numbered.select(F.col("id").alias("_ord"), F.col("pid").alias("parent_id"))
-    return numbered, F.broadcast(numbered.agg(F.count("*").alias("_n")))
+    return numbered, numbered.agg(F.count("*")).scalar()
 
 
 def sample_foreign_key(child: DataFrame, parent: DataFrame, seed: int, name: str,
@@ -85,7 +85,7 @@ def sample_foreign_key(child: DataFrame, parent: DataFrame, seed: int, name: str
     ordinals is an equi-join on a uniform key, so it shuffles evenly.
     """
     numbered, count = _ordinals(parent)
-    drawn = child.crossJoin(count).where(F.col("_n") > 0).withColumn(
+    drawn = child.withColumn("_n", count).where(F.col("_n") > 0).withColumn(
         "_ord", F.pmod(draw(seed, name, key), F.col("_n")))
     return drawn.join(numbered, "_ord").drop("_ord", "_n")
 
@@ -103,7 +103,7 @@ def sample_distinct_per_group(groups: DataFrame, pool: DataFrame, k, seed: int,
     k_col = k if isinstance(k, F.Column) else F.lit(int(k))
     primes = F.array(*[F.lit(p) for p in STRIDE_PRIMES])
     coprime = F.filter(primes, lambda p: F.pmod(F.col("_n"), p) != 0)
-    g = (groups.crossJoin(count).where(F.col("_n") > 0)
+    g = (groups.withColumn("_n", count).where(F.col("_n") > 0)
          .withColumn("_k", F.least(k_col, F.col("_n")))
          .withColumn("_start", F.pmod(draw(seed, name + ":start", group_key), F.col("_n")))
          .withColumn("_stride", F.coalesce(F.element_at(
@@ -367,10 +367,8 @@ def generate_discount_links(discounts: DataFrame, dishes: DataFrame, commodities
         "id", (uniform(s, "has_dishes", "id") < 2 / 3).alias("with_dishes"),
         (uniform(s, "has_goods", "id") < 2 / 3).alias("with_goods"))
     dish_groups = flags.where("with_dishes").select("id")
-    has_dish_pool = dishes.limit(1).groupBy().count().select(
-        (F.col("count") > 0).alias("dish_pool"))
-    goods_groups = (flags.crossJoin(F.broadcast(has_dish_pool))
-                    .where(F.col("with_goods") | ~F.col("with_dishes") | ~F.col("dish_pool"))
+    dish_pool = dishes.limit(1).groupBy().count().select(F.col("count") > 0).scalar()
+    goods_groups = (flags.where(F.col("with_goods") | ~F.col("with_dishes") | ~dish_pool)
                     .select("id"))
     d = sample_distinct_per_group(dish_groups, dishes, between(s, "n_dishes", 1, 10, "id"), s,
                                   "discount_dish").select(

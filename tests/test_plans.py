@@ -1,4 +1,4 @@
-"""Physical-plan checks: no Python evaluation, no Cartesian products, no
+"""Physical-plan checks: no Python evaluation, no Cartesian products or nested-loop joins, no
 single-partition windows, and replayed lines dropped map-side before a shuffle."""
 
 import os
@@ -8,7 +8,7 @@ import pytest
 
 from tests.test_reports_sql import REPORTS
 
-BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct")
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def plan_of(df):

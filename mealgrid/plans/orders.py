@@ -194,8 +194,9 @@ def hourly_demand(spark: SparkSession, source) -> DataFrame:
     dated = t.orders.where(F.col("timestamp").isNotNull())
     counts = dated.groupBy((F.weekday("timestamp") + 1).alias("weekday"),
                            F.hour("timestamp").alias("hour")).agg(F.count("*").alias("orders"))
-    # The global count is an uncorrelated scalar subquery: computed once, then a literal.
-    total = dated.agg(F.count("*")).scalar()
+    # The total sums the (at most 168) cells in a scalar subquery; adaptive execution
+    # shares the per-cell shuffle with the main query, so orders are scanned once.
+    total = counts.agg(F.sum("orders")).scalar()
     return counts.select("weekday", "hour", "orders", (F.col("orders") / total).alias("share"))
 
 

@@ -38,7 +38,7 @@ def _matches(kind: str, text: Column) -> Column:
     return F.when(text.rlike(pattern), F.filter(F.transform(found, part), lambda x: x["length"].isNotNull()))
 
 
-def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
+def find_credentials(docs: DataFrame, keep: list[str] | None = None, scope: int = SCOPE) -> DataFrame:
     """Every row with ``spans``: kind, start and end (code points, end exclusive) of each finding.
 
     Strong kinds are always reported.  Weak ones are reported only where the parts of one
@@ -46,18 +46,20 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     opaque string with an identifier, a service address with both.  This interval join
     sweeps each text's findings in order of position, so it makes no pairs.
 
+    ``keep`` names the columns to return, by default all; only they are shuffled.
     Spans are sorted by start, then kind.  Null and empty texts have none; repeated rows
     and rows with a null id are kept as they are; other columns pass through, but a column
     named spans is replaced.
     """
-    row = F.struct(*[c for c in docs.columns if c != "spans"])
+    row = F.struct(*[c for c in (docs.columns if keep is None else keep) if c != "spans"])
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = F.concat(*[F.coalesce(_matches(k, text), F.array()) for k in KINDS])
     # A row of its own carries the document; the findings are small.
     found = (docs.select(F.monotonically_increasing_id().alias("_row"), row.alias("_doc"), parts.alias("_parts"))
              .select("_row", "_doc", F.explode(F.concat(F.array(F.lit(None).cast(
                  "struct<kind:int,nth:int,gap:int,length:int,fits:boolean>")), F.col("_parts"))).alias("_part"))
-             .select("_row", F.when(F.col("_part").isNull(), F.col("_doc")).alias("_doc"), "_part.*"))
+             .select("_row", F.when(F.col("_part").isNull(), F.col("_doc")).alias("_doc"), "_part.*")
+             .repartition("_row"))
     in_kind = Window.partitionBy("_row", "kind").orderBy("nth")
     end = F.sum(F.col("gap") + F.col("length")).over(in_kind)
     placed = (found.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
@@ -101,7 +103,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, their digest, and all reported spans."""
-    found = find_credentials(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = find_credentials(read_table(spark, folder, "documents"), keep=["doc_id"])
     count = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
     shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

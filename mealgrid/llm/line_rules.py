@@ -46,7 +46,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = None, max_documents: int = 20,
-               min_left: float = 0.3) -> DataFrame:
+               min_left: float = 0.5) -> DataFrame:
     """Judge documents after taking out lines that many documents of their host share.
 
     A line, compared by its lower-case words, is common when over ``max_documents`` different
@@ -58,8 +58,8 @@ def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = N
     - common_lines: numbers of the document's common lines (null: none), for ``without_lines``;
     - base_failed: under ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` percent of the words in
       repeated windows of eight;
-    - kept: not base_failed, and without its common lines the document still has ``MIN_WORDS``
-      words and the share ``min_left`` of its words.
+    - kept: not base_failed, and without its common lines the document still has the share
+      ``min_left`` of its words.
 
     ``keep`` names the columns to return, by default all.  Null and empty texts have no
     words and fail; a null host is a host; repeated rows are judged alike; an empty table
@@ -86,7 +86,7 @@ def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = N
     left = F.col("n_words") - F.coalesce(F.col("_taken"), F.lit(0))
     return (profiles.join(taken, "_row", "left")
             .select("_doc.*", *COUNTS, "common_lines", failed.alias("base_failed"),
-                    (~failed & (left >= MIN_WORDS) & (left >= min_left * F.col("n_words"))).alias("kept")))
+                    (~failed & (left >= min_left * F.col("n_words"))).alias("kept")))
 
 
 def without_lines(text: str = "text", numbers: str = "common_lines"):

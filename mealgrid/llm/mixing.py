@@ -58,7 +58,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: str = "size", max_epo
     sizes = (bins.groupBy("source").agg(F.sum("_words").alias("source_size"), F.sum("_docs").alias("_docs"))
              .join(weights.select(F.col("source").alias("_source"), "weight"),
                    F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(fill_targets(sizes, max_epochs).select(
         F.col("source").alias("_source"), "source_size", "target", F.floor(ratio).alias("_whole"),
         ((ratio - F.floor(ratio)) * F.col("source_size")).alias("_extra"),
@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: str = "size", max_epo
     in_source = Window.partitionBy("source")
     large_words = F.sum(F.when(F.col("_large"), F.col("_words"))).over(in_source)
     large_taken = F.coalesce(F.sum(F.when(F.col("_large") & F.col("_in"), F.col("_words"))).over(in_source), F.lit(0))
-    picked = (levels.withColumn("_in", _prefix(F.col("_extra") * F.coalesce(large_words, F.lit(0)) / F.col("source_size")))
+    picked = (levels.withColumn("_in", _prefix(F.col("_extra") * F.coalesce(large_words, F.lit(0)) / F.greatest("source_size", F.lit(1))))
               .withColumn("_in", F.when(F.col("_large"), F.col("_in"))
                           .otherwise(_prefix(F.col("_extra") - large_taken))))
     limit = lambda large: F.coalesce(F.max(F.when(F.col("_in") & (F.col("_large") == large), F.col("_bin"))), F.lit(-1))

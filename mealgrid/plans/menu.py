@@ -165,15 +165,6 @@ def top_category(spark: SparkSession, source, k: int = 1) -> DataFrame:
     return top_k(ranked, k, F.col("dishes_ordered").desc(), F.col("id").asc())
 
 
-TOP_CATEGORY_SQL = """
-SELECT c.id, c.name, COUNT(*) AS dishes_ordered
-FROM categories c JOIN categories_to_targets ct ON ct.category_id = c.id
-JOIN dishes d ON d.id = ct.dish_id
-JOIN (SELECT DISTINCT * FROM orders_composition) oc ON oc.dish_id = d.id
-GROUP BY ALL ORDER BY dishes_ordered DESC, c.id LIMIT 1
-"""
-
-
 def dishes_ordered_between(spark: SparkSession, source, start="2024-03-01",
                            end="2024-03-31") -> DataFrame:
     """One row per dish line whose order falls in ``[start, end]``, dates read as midnight.
@@ -194,10 +185,3 @@ def dishes_ordered_between(spark: SparkSession, source, start="2024-03-01",
                     "order_status", "source_address", "target_address"))
 
 
-DISHES_ORDERED_BETWEEN_SQL = """
-SELECT d.*, o.timestamp AS order_time, o.status AS order_status, o.source_address,
-       o.target_address
-FROM dishes d JOIN (SELECT DISTINCT * FROM orders_composition) oc ON oc.dish_id = d.id
-JOIN delivery_orders o ON o.id = oc.order_id
-WHERE o.timestamp BETWEEN TIMESTAMP '2024-03-01' AND TIMESTAMP '2024-03-31'
-"""

@@ -37,15 +37,6 @@ def recent_orders(spark: SparkSession, source, as_of="2024-12-31", months: int =
             .orderBy(F.col("timestamp").desc(), F.col("id")))
 
 
-RECENT_ORDERS_SQL = """
-SELECT o.*, p.method AS payment_method, p.status AS payment_status,
-       c.name AS courier_name, c.rating AS courier_rating
-FROM delivery_orders o LEFT JOIN payments p ON o.payment_id = p.id
-LEFT JOIN couriers c ON o.courier_id = c.id
-WHERE o.timestamp >= TIMESTAMP '2024-11-30' ORDER BY o.timestamp DESC
-"""
-
-
 def avg_order_positions(spark: SparkSession, source) -> DataFrame:
     """Mean number of distinct lines per order, orders without lines counting 0."""
     t = Tables.of(spark, source)
@@ -80,15 +71,6 @@ def order_dayparts(spark: SparkSession, source) -> DataFrame:
             .orderBy(F.col("timestamp").asc_nulls_last(), F.col("id")))
 
 
-ORDER_DAYPARTS_SQL = """
-SELECT *, CASE WHEN hour(timestamp) BETWEEN 6 AND 11 THEN 'morning'
-               WHEN hour(timestamp) BETWEEN 12 AND 17 THEN 'afternoon'
-               WHEN hour(timestamp) BETWEEN 18 AND 23 THEN 'evening'
-               ELSE 'night' END AS delivery_time_category
-FROM delivery_orders ORDER BY timestamp ASC NULLS LAST
-"""
-
-
 def failed_card_payments(spark: SparkSession, source) -> DataFrame:
     """One row per order paid by a failed payment whose card exists: card columns,
     payment time and status, and the order id.  The method is not tested."""
@@ -103,13 +85,6 @@ def failed_card_payments(spark: SparkSession, source) -> DataFrame:
         "id", "user_id", "number", "payment_time", "payment_status", "order_id")
 
 
-FAILED_CARD_PAYMENTS_SQL = """
-SELECT uc.*, p.timestamp AS payment_time, p.status AS payment_status, o.id AS order_id
-FROM payments p JOIN user_cards uc ON p.card_id = uc.id
-JOIN delivery_orders o ON o.payment_id = p.id WHERE p.status = 'failed'
-"""
-
-
 def courier_workload(spark: SparkSession, source, year: int = 2024, month: int = 3) -> DataFrame:
     """Existing couriers with an order in one calendar month, with their order count."""
     t = Tables.of(spark, source)

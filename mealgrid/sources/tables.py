@@ -34,57 +34,44 @@ def check_schema(name: str, found, declared=None) -> None:
             )
 
 
-def _zone_free_timestamps_inferred_as_zoned(found, declared) -> bool:
-    got = {f.name: f.dataType for f in found.fields}
-    return any(isinstance(f.dataType, T.TimestampNTZType)
-               and isinstance(got.get(f.name), T.TimestampType) for f in declared.fields)
-
-
-def _as_declared_timestamps(found, declared):
-    wanted = {f.name: f.dataType for f in declared.fields}
-    return T.StructType([
-        T.StructField(f.name, wanted[f.name]) if isinstance(f.dataType, T.TimestampType)
-        and isinstance(wanted.get(f.name), T.TimestampNTZType) else f
-        for f in found.fields])
-
+NTZ = "spark.sql.parquet.inferTimestampNTZ.enabled"
 
-_RESOLVED: dict[tuple[str, int, str], tuple[int, DataFrame]] = {}
 
+def stored_schema(spark: SparkSession, location: str, every_file: bool = False) -> T.StructType:
+    """Column types as the files have them, with zone-free timestamps told from zoned ones.
 
-def _modified(spark: SparkSession, location: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(path).getModificationTime())
+    One file's footer speaks for a folder unless ``every_file`` asks for all of them.
+    """
+    before = spark.conf.get(NTZ, "true")
+    spark.conf.set(NTZ, "true")
+    try:
+        return spark.read.option("mergeSchema", every_file).parquet(location).schema
+    except Exception as e:
+        if "MERGE" in str(e):
+            raise SchemaMismatch(f"{location}: its files differ in column types") from e
+        raise
+    finally:
+        spark.conf.set(NTZ, before)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``{path}/{name}.parquet`` with its declared schema.
 
-    The stored schema (from the Parquet footer) must equal the declaration,
-    so a type change in the files fails loudly rather than silently widening
-    or truncating values.  Listing files and reading footers costs a round
-    trip per table, so a resolved table is reused within a session until its
-    location's modification time changes.
+    The stored schema (from a Parquet footer) must equal the declaration, so a type
+    change fails loudly rather than silently widening or truncating values.  Files are
+    listed anew on every call, so ones added meanwhile are seen.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, id(spark), location)
-    stamp = _modified(spark, location)
-    hit = _RESOLVED.get(key)
-    if hit is not None and hit[0] == stamp:
-        return hit[1]
-    stored = spark.read.parquet(location)
-    declared = SCHEMAS[name]
-    if _zone_free_timestamps_inferred_as_zoned(stored.schema, declared):
-        # The session infers zoned timestamps from zone-free files; reading with
-        # the declared schema gives the stored values (a truly zoned file fails).
-        check_schema(name, _as_declared_timestamps(stored.schema, declared))
-        df = spark.read.schema(declared).parquet(location)
-    else:
-        check_schema(name, stored.schema)
-        df = stored.select(*declared.names)
-    _RESOLVED[key] = (stamp, df)
-    return df
+    found = stored_schema(spark, location)
+    check_schema(name, found)
+    extra = [f for f in found.fields if f.name not in SCHEMAS[name].names]
+    return spark.read.schema(T.StructType(SCHEMAS[name].fields + extra)).parquet(location).select(*SCHEMAS[name].names)
+
+
+def check_files(spark: SparkSession, path: str) -> None:
+    """Raise ``SchemaMismatch`` if any file of any table has other columns or types."""
+    for name in FEED_TABLES:
+        check_schema(name, stored_schema(spark, f"{path.rstrip('/')}/{name}.parquet", every_file=True))
 
 
 class Tables:
@@ -160,11 +147,13 @@ class Tables:
 def load_tables(spark: SparkSession, source: "str | Tables") -> DataFrame:
     """Typed scan of the twelve tables: one row per table with its stored row count.
 
-    Every table is read with its declared schema (a type mismatch raises
-    ``SchemaMismatch``).  Counting uses no column data, so Parquet answers it
+    Every table is read with its declared schema (a type mismatch in any of its
+    files raises ``SchemaMismatch``).  Counting uses no column data, so Parquet answers it
     from row-group metadata.
     """
     t = Tables.of(spark, source)
+    if t.path is not None:
+        check_files(spark, t.path)
     counts = [
         t[name].groupBy().count().select(F.lit(name).alias("table_name"),
                                          F.col("count").alias("row_count"))

@@ -81,13 +81,15 @@ def sample_foreign_key(child: DataFrame, parent: DataFrame, seed: int, name: str
                        key: str = "id") -> DataFrame:
     """Each child row with ``parent_id``, a parent id drawn uniformly with replacement.
 
+    Without parents the child rows stay, with a null ``parent_id``.
+
     The draw picks an ordinal in ``[0, n)``; joining it to the parent's dense
     ordinals is an equi-join on a uniform key, so it shuffles evenly.
     """
     numbered, count = _ordinals(parent)
-    drawn = child.withColumn("_n", count).where(F.col("_n") > 0).withColumn(
-        "_ord", F.pmod(draw(seed, name, key), F.col("_n")))
-    return drawn.join(numbered, "_ord").drop("_ord", "_n")
+    drawn = child.withColumn("_n", count).withColumn(
+        "_ord", F.when(F.col("_n") > 0, F.pmod(draw(seed, name, key), F.col("_n"))))
+    return drawn.join(numbered, "_ord", "left").drop("_ord", "_n")
 
 
 def sample_distinct_per_group(groups: DataFrame, pool: DataFrame, k, seed: int, name: str,

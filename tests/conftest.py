@@ -34,7 +34,7 @@ def skewed_dir(data_dir):
     src = os.path.join(data_dir, "sf0.01")
     out = tempfile.mkdtemp(prefix="mealgrid-skewed-")
     for name in FEED_TABLES:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), out)
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
     lines = pq.read_table(os.path.join(src, "orders_composition.parquet"))
     copies = pa.concat_tables([lines.slice(0, 1)] * 150_000)
     pq.write_table(pa.concat_tables([lines, copies]), os.path.join(out, "orders_composition.parquet"))

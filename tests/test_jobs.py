@@ -56,7 +56,7 @@ def test_job_matches_sql(spark, data_dir, folder, job, sql):
 def test_load_rejects_type_change(spark, data_dir):
     folder = scratch()
     for name in FEED_TABLES:
-        shutil.copy(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     users = pq.read_table(os.path.join(folder, "users.parquet"))
     users = users.set_column(0, "id", pa.array([str(v) for v in users.column("id").to_pylist()]))
     pq.write_table(users, os.path.join(folder, "users.parquet"))
@@ -379,3 +379,39 @@ def test_delete_rewrites_only_touched_files(spark, data_dir):
     assert len(before - after) >= 1 and len(before & after) >= 3
     assert after_store.read("delivery_orders").count() == orders.count() - 1
     assert after_store.read("delivery_orders").where("id = 7").count() == 0
+
+
+def test_added_and_changed_files_are_seen(spark, data_dir):
+    folder = scratch()
+    for name in FEED_TABLES:
+        if name != "users":
+            shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    users = pq.read_table(os.path.join(data_dir, "sf0.001", "users.parquet"))
+    os.makedirs(os.path.join(folder, "users.parquet"))
+    pq.write_table(users, os.path.join(folder, "users.parquet", "a.parquet"))
+    count = lambda: {r.table_name: r.row_count for r in tables.load_tables(spark, folder).collect()}["users"]
+    assert count() == len(users)
+    pq.write_table(users, os.path.join(folder, "users.parquet", "b.parquet"))
+    assert count() == 2 * len(users)
+    for kind in (pa.int32(), pa.string()):
+        changed = users.set_column(0, "id", users.column("id").cast(kind))
+        pq.write_table(changed, os.path.join(folder, "users.parquet", "c.parquet"))
+        with pytest.raises(tables.SchemaMismatch):
+            tables.load_tables(spark, folder)
+
+
+def test_zoned_timestamps_are_rejected(spark, data_dir):
+    folder = scratch()
+    orders = pq.read_table(os.path.join(data_dir, "sf0.001", "delivery_orders.parquet"))
+    at = orders.schema.get_field_index("timestamp")
+    pq.write_table(orders.set_column(at, "timestamp", orders.column("timestamp").cast(pa.timestamp("us", "UTC"))),
+                   os.path.join(folder, "delivery_orders.parquet"))
+    with pytest.raises(tables.SchemaMismatch):
+        tables.read_table(spark, folder, "delivery_orders")
+
+
+def test_children_stay_without_parents(spark):
+    from mealgrid.synth.generate import sample_foreign_key
+
+    rows = sample_foreign_key(spark.range(5), spark.range(0), 1, "none").collect()
+    assert len(rows) == 5 and all(r.parent_id is None for r in rows)

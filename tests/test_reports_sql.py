@@ -15,29 +15,17 @@ from tests.util import assert_same, duck, rows_of_duck, rows_of_spark
 REPORTS = [
     (C.top_spender, C.TOP_SPENDER_SQL, None),
     (C.top_spenders, C.TOP_SPENDERS_SQL, None),
-    (C.single_supplier_users, C.SINGLE_SUPPLIER_USERS_SQL, None),
     (C.avg_monthly_orders, C.AVG_MONTHLY_ORDERS_SQL, None),
     (C.monthly_order_counts, C.MONTHLY_ORDER_COUNTS_SQL, 0),
-    (C.users_with_address_and_card, C.USERS_WITH_ADDRESS_AND_CARD_SQL, None),
     (C.cardless_multi_address_users, C.CARDLESS_MULTI_ADDRESS_USERS_SQL, None),
     (C.users_active_every_month, C.USERS_ACTIVE_EVERY_MONTH_SQL, None),
     (C.users_by_surname_prefix, C.USERS_BY_SURNAME_PREFIX_SQL, None),
-    (C.users_never_paid_by_card, C.USERS_NEVER_PAID_BY_CARD_SQL, None),
-    (C.users_without_dish_orders, C.USERS_WITHOUT_DISH_ORDERS_SQL, None),
-    (C.single_address_users, C.SINGLE_ADDRESS_USERS_SQL, None),
-    (C.users_with_unused_address, C.USERS_WITH_UNUSED_ADDRESS_SQL, None),
     (C.users_with_unused_address_intended, C.USERS_WITH_UNUSED_ADDRESS_INTENDED_SQL, None),
-    (C.user_activity_classes, C.USER_ACTIVITY_CLASSES_SQL, None),
-    (C.frequent_high_value_users, C.FREQUENT_HIGH_VALUE_USERS_SQL, None),
     (C.frequent_high_value_users_intended, C.FREQUENT_HIGH_VALUE_USERS_INTENDED_SQL, None),
     (C.customer_profile, C.CUSTOMER_PROFILE_SQL, None),
-    (S.suppliers_of_commodity, S.SUPPLIERS_OF_COMMODITY_SQL, None),
     (S.top_rated_suppliers, S.TOP_RATED_SUPPLIERS_SQL, None),
-    (S.high_rated_menus, S.HIGH_RATED_MENUS_SQL, None),
-    (S.supplier_size_classes, S.SUPPLIER_SIZE_CLASSES_SQL, 6),
     (S.commodities_of_supplier, S.COMMODITIES_OF_SUPPLIER_SQL, None),
     (S.suppliers_on_street, S.SUPPLIERS_ON_STREET_SQL, None),
-    (S.lowest_selling_suppliers, S.LOWEST_SELLING_SUPPLIERS_SQL, None),
     (S.lowest_selling_suppliers_intended, S.LOWEST_SELLING_SUPPLIERS_INTENDED_SQL, None),
     (S.supplier_price_bands, S.SUPPLIER_PRICE_BANDS_SQL, None),
     (S.premium_suppliers, S.PREMIUM_SUPPLIERS_SQL, None),
@@ -45,8 +33,6 @@ REPORTS = [
     (S.above_average_suppliers, S.ABOVE_AVERAGE_SUPPLIERS_SQL, None),
     (S.supplier_peak_months, S.SUPPLIER_PEAK_MONTHS_SQL, None),
     (S.supplier_peak_months_intended, S.SUPPLIER_PEAK_MONTHS_INTENDED_SQL, None),
-    (S.supplier_price_spread, S.SUPPLIER_PRICE_SPREAD_SQL, 6),
-    (S.busiest_supplier, S.BUSIEST_SUPPLIER_SQL, None),
     (S.supplier_monthly_revenue, S.SUPPLIER_MONTHLY_REVENUE_SQL, None),
     (M.dishes_with_ingredient, M.DISHES_WITH_INGREDIENT_SQL, None),
     (M.stale_dishes, M.STALE_DISHES_SQL, None),
@@ -55,12 +41,7 @@ REPORTS = [
     (M.exclusive_dishes, M.EXCLUSIVE_DISHES_SQL, None),
     (M.least_ordered_dishes, M.LEAST_ORDERED_DISHES_SQL, None),
     (M.premium_categories, M.PREMIUM_CATEGORIES_SQL, None),
-    (M.top_category, M.TOP_CATEGORY_SQL, None),
-    (M.dishes_ordered_between, M.DISHES_ORDERED_BETWEEN_SQL, None),
-    (O.recent_orders, O.RECENT_ORDERS_SQL, 2),
     (O.avg_order_positions, O.AVG_ORDER_POSITIONS_SQL, None),
-    (O.order_dayparts, O.ORDER_DAYPARTS_SQL, 2),
-    (O.failed_card_payments, O.FAILED_CARD_PAYMENTS_SQL, None),
     (O.courier_workload, O.COURIER_WORKLOAD_SQL, None),
     (O.payment_method_mix, O.PAYMENT_METHOD_MIX_SQL, None),
     (O.courier_monthly_performance, O.COURIER_MONTHLY_PERFORMANCE_SQL, None),

@@ -20,6 +20,7 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CHUNK = 50_000
 CACHED_UNITS = 800_000
+NEVER = float("-inf")
 
 
 class Pieces:
@@ -49,12 +50,16 @@ class Pieces:
 
     def _merge(self, text: str) -> list[str]:
         parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            i = min(pairs)[1]
+        scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = self.scores.get(parts[i - 1] + parts[i], NEVER)
+            if i < len(scores):
+                scores[i] = self.scores.get(parts[i] + parts[i + 1], NEVER)
+        return parts
 
     def _holds(self, left: str, right: str) -> bool:
         return self._merge(left + right) == ([left, right] if left else [right])
@@ -64,11 +69,11 @@ class Pieces:
 
         Follows paths from ``start`` until they cover the character before ``stop``.
         """
-        found = {start: (start - len(last), last)}
+        found, ids, holds, longest = {start: (start - len(last), last)}, self.ids, self.holds, self.longest
         for end in range(start + 1, min(len(text), stop + self.longest) + 1):
-            for begin in range(max(start, end - self.longest), min(end, stop)):
+            for begin in range(max(start, end - longest), min(end, stop)):
                 piece = text[begin:end]
-                if begin in found and (piece in self.ids or end - begin == 1) and self.holds(found[begin][1], piece):
+                if (piece in ids or end - begin == 1) and begin in found and holds(found[begin][1], piece):
                     found[end] = (begin, piece)
                     break
         return found

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,11 @@ CACHED_UNITS = 800_000
 NEVER = float("-inf")
 
 
+def marked(text: str) -> str:
+    """Text as pieces spell it: a mark for each space, and one before the first word."""
+    return SPACE + text.replace(" ", SPACE) if text else ""
+
+
 class Pieces:
     """A model's vocabulary, and encoding as a search for a path of weight zero.
 
@@ -43,15 +49,34 @@ class Pieces:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type in (1, 4)}
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == 6}
         self.longest = max(map(len, self.ids))
+        # Lengths of the pieces that start with the same three characters, longest first.
+        starts = defaultdict(lambda: {1, 2})
+        for piece in self.ids:
+            if len(piece) > 2:
+                starts[piece[:3]].add(len(piece))
+        self.lengths = {start: sorted(sizes, reverse=True) for start, sizes in starts.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == 6 else b"" if p.type == 3
                       else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
         self.units: dict[str, bytes] = {}
+        self.code = lru_cache(maxsize=None)(self._code)
+        self.merges = lru_cache(maxsize=None)(self._merges)
         self.holds = lru_cache(maxsize=1_000_000)(self._holds)
 
-    def _merge(self, text: str) -> list[str]:
-        parts = list(text)
+    def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
+        """How a piece is built alone: the score of each join, and the first and last part before it.
+
+        The lists end with the piece itself and a score of minus infinity.  A text that joins do not
+        make whole gives None.
+        """
+        parts, steps, firsts, lasts = list(piece), [], [], []
         scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > NEVER:
+        while True:
+            best = max(scores, default=NEVER)
+            steps.append(best)
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
+            if best == NEVER:
+                return (steps, firsts, lasts) if len(parts) == 1 else None
             i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del scores[i]
@@ -59,10 +84,46 @@ class Pieces:
                 scores[i - 1] = self.scores.get(parts[i - 1] + parts[i], NEVER)
             if i < len(scores):
                 scores[i] = self.scores.get(parts[i] + parts[i + 1], NEVER)
-        return parts
 
     def _holds(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == ([left, right] if left else [right])
+        """Whether two neighbours stay apart: no join over their border is ever the best one left."""
+        after = self.merges(right)
+        before = self.merges(left) if left else None
+        if after is None or before is None:
+            return after is not None and not left
+        (left_steps, _, lasts), (right_steps, firsts, _) = before, after
+        i = j = 0
+        while True:
+            across = self.scores.get(lasts[i] + firsts[j], NEVER)
+            # Of equal scores the leftmost join comes first.
+            if across > left_steps[i] and across >= right_steps[j]:
+                return False
+            if left_steps[i] == right_steps[j] == NEVER:
+                return True
+            if left_steps[i] >= right_steps[j]:
+                i += 1
+            else:
+                j += 1
+
+    def search(self, text: str) -> list[str]:
+        """The path of weight zero through a whole text, trying long pieces first.
+
+        Only one path of weight zero leads to any place, so a place without a way on is left for good.
+        """
+        ids, holds, lengths, longest, n = self.ids, self.holds, self.lengths, self.longest, len(text)
+        path, closed, at, last, reach = [], set(), 0, "", self.longest
+        while at < n:
+            for size in lengths.get(text[at:at + 3], (2, 1)):
+                piece = text[at:at + size]
+                if size <= reach and (piece in ids or size == 1) and at + size not in closed and holds(last, piece):
+                    path.append(piece)
+                    at, last, reach = at + len(piece), piece, longest
+                    break
+            else:
+                closed.add(at)
+                reach = len(path.pop()) - 1
+                at, last = at - reach - 1, path[-1] if path else ""
+        return path
 
     def reach(self, text: str, start: int, last: str, stop: int) -> dict[int, tuple[int, str]]:
         """Pieces on paths of weight zero after ``last``, by the place where they end: start and piece.
@@ -78,9 +139,10 @@ class Pieces:
                     break
         return found
 
-    def numbers(self, piece: str) -> list[int]:
-        """The piece's id, or the ids of its bytes if the vocabulary lacks it."""
-        return [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+    def _code(self, piece: str) -> bytes:
+        """The piece's id as a 32-bit integer, or the ids of its bytes if the vocabulary lacks it."""
+        ids = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        return np.array(ids, np.int32).tobytes()
 
     def back(self, found: dict[int, tuple[int, str]], start: int, end: int) -> list[str]:
         """The pieces of the path that ends at ``end``."""
@@ -93,18 +155,13 @@ class Pieces:
     def unit(self, text: str) -> bytes:
         """Ids of a unit as 32-bit integers; frequent units are looked up."""
         if (known := self.units.get(text)) is None:
-            path = self.back(self.reach(text, 0, "", len(text)), 0, len(text)) if len(text) < CHUNK else self.scan(text)
-            known = np.array([n for p in path for n in self.numbers(p)], np.int32).tobytes()
+            known = b"".join(map(self.code, self.search(text)))
             if len(text) <= 40:
                 if len(self.units) >= CACHED_UNITS:
                     self.units.clear()
                 self.units[text] = known
         return known
 
-    def scan(self, text: str) -> list[str]:
-        """Pieces of a text without units to cut at."""
-        return self.back(self.reach(text, 0, "", len(text)), 0, len(text))
-
     def encode(self, text: str) -> bytes:
         """Ids of marked text that starts and ends at a unit's edge."""
         return b"".join([self.units.get(u) or self.unit(u) for u in UNIT.findall(text)])
@@ -140,7 +197,7 @@ class Pieces:
         a, b, _, d = state
         head, tail = self._edges(text, left, right)
         start, last = left + b, text[left - a:left + b]
-        ids = lambda path: np.array([n for p in path for n in self.numbers(p)], np.int32).tobytes()
+        ids = lambda path: b"".join(map(self.code, path))
         if head < 0:
             return ids(self.back(self.reach(text, start, last, right), start, right + d))
         first = self.back(self.reach(text, start, last, head), start, head)
@@ -195,26 +252,28 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str] | None = None, c
     the columns to return, by default all; one named ids is replaced; repeated rows stay.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "ids"]
-    marked = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))).otherwise("")
-    rows = docs.select(F.struct(*keep).alias("_doc"), F.coalesce(marked, F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("_doc"), F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["_doc"].dataType.simpleString()
 
     def whole(batches):
         pieces = _pieces(model)
         for b in _batches(batches):
-            yield pa.RecordBatch.from_arrays([b.column("_doc"), _ids([pieces.encode(t) for t in b.column("text").to_pylist()])], ["_doc", "ids"])
+            yield pa.RecordBatch.from_arrays([b.column("_doc"), _ids([pieces.encode(marked(t)) for t in b.column("text").to_pylist()])], ["_doc", "ids"])
 
     short = rows.where(F.length("text") <= chunk).mapInArrow(whole, f"_doc {kind}, ids array<int>")
     # Both sides of a cut see as much text as a piece can cover.
     margin = 2 * _pieces(model).longest
     start = F.col("_n") * chunk
     begin = F.greatest(start - margin, F.lit(0))
-    long = (rows.where(F.length("text") > chunk).withColumn("_key", F.sha2(F.to_json(F.struct("_doc", "text")), 256)))
+    long = (rows.where(F.length("text") > chunk)
+            .withColumn("text", F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE))))
+            .withColumn("_key", F.sha2(F.to_json(F.struct("_doc", "text")), 256)))
     chunks = (long.select("_key", F.length("text").alias("_length"), "text", F.explode(F.sequence(
-        F.lit(0), F.floor((F.length("text") - 1) / chunk).cast("int"))).alias("_n")).dropDuplicates(["_key", "_n"])
+        F.lit(0), F.floor((F.length("text") - 1) / chunk).cast("int"))).alias("_n"))
         .select("_key", "_n", (start - begin).alias("_left"),
                 (F.least(start + chunk, F.col("_length")) - begin).alias("_right"),
-                F.substring("text", begin + 1, F.lit(chunk + 2 * margin)).alias("text")))
+                F.substring("text", begin + 1, F.lit(chunk + 2 * margin)).alias("text"))
+        .dropDuplicates(["_key", "_n"]))
 
     def matrices(batches):
         pieces = _pieces(model)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from mealgrid.llm.tables import read_table
 
 SPACE = "▁"
-# Pieces never hold a space mark after another character, so they stay within such a unit.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Ways to cut a text into units, finest first; a model takes the first that cuts none of its pieces.
+UNITS = [re.compile(p) for p in (f"{SPACE}*[{LETTER}]+|{SPACE}*[^{LETTER}{SPACE}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+")]
 CHUNK = 50_000
-CACHED_UNITS = 800_000
+CACHED_UNITS = 150_000
 NEVER = float("-inf")
 
 
@@ -57,10 +58,15 @@ class Pieces:
         self.lengths = {start: sorted(sizes, reverse=True) for start, sizes in starts.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == 6 else b"" if p.type == 3
                       else p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
+        fitting = [u.findall for u in UNITS if all(map(u.fullmatch, self.ids))]
+        if not fitting:
+            raise ValueError("pieces with a space mark after another character are not supported")
+        self.cut = fitting[0]
         self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.code = lru_cache(maxsize=None)(self._code)
         self.merges = lru_cache(maxsize=None)(self._merges)
-        self.holds = lru_cache(maxsize=1_000_000)(self._holds)
+        self.holds = lru_cache(maxsize=200_000)(self._holds)
 
     def _merges(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How a piece is built alone: the score of each join, and the first and last part before it.
@@ -153,18 +159,19 @@ class Pieces:
         return path[::-1]
 
     def unit(self, text: str) -> bytes:
-        """Ids of a unit as 32-bit integers; frequent units are looked up."""
-        if (known := self.units.get(text)) is None:
+        """Ids of a unit as 32-bit integers; those met lately are looked up."""
+        known = self.older.get(text)
+        if known is None:
             known = b"".join(map(self.code, self.search(text)))
-            if len(text) <= 40:
-                if len(self.units) >= CACHED_UNITS:
-                    self.units.clear()
-                self.units[text] = known
+        if len(text) <= 40:
+            if len(self.units) >= CACHED_UNITS:
+                self.older, self.units = self.units, {}
+            self.units[text] = known
         return known
 
     def encode(self, text: str) -> bytes:
         """Ids of marked text that starts and ends at a unit's edge."""
-        return b"".join([self.units.get(u) or self.unit(u) for u in UNIT.findall(text)])
+        return b"".join([self.units.get(u) or self.unit(u) for u in self.cut(text)])
 
     # ---- chunks, cut anywhere; a state is the piece over a cut: characters before and after it
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:

@@ -18,8 +18,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Rows may hold very long texts, so batches for Python are cut by size as well as by count.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

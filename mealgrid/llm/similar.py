@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.llm.components import smallest_reachable
@@ -19,6 +19,8 @@ SHINGLE = 5
 SIMILAR = (75, 100)
 SKETCH = 30
 BLOCK_SHINGLES = 4_000_000
+COMMON_SAMPLE = 100_000
+PAIRS_AT_ONCE = 2_000_000
 
 
 def shingle_sets(part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,119 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*rows.columns, sets], [*rows.schema.names, "keys"])
 
 
+def common_shingles(docs: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of shingles that many documents hold, in increasing order, and their numbers in a sample."""
+    def hashes(batches):
+        for batch in batches:
+            for part in texts(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part)[0])], ["hash"])
+
+    share = max(8, count // COMMON_SAMPLE)
+    found = (docs.where(F.pmod(F.xxhash64("_id"), F.lit(share)) == 0).mapInArrow(hashes, "hash long")
+             .groupBy("hash").count().where(F.col("count") >= 4).toPandas().sort_values("hash"))
+    return found["hash"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
+def prefixes(keys: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set, common ones last, and how many each set has.
+
+    They are as many as a linked set can lack, and one more: two linked sets share one of them.
+    """
+    size = np.diff(bounds)
+    often = np.zeros(len(keys), np.int64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], keys), len(common[0]) - 1)
+        often = np.where(common[0][at] == keys, common[1][at], 0)
+    order = np.lexsort((often, np.repeat(np.arange(len(size)), size)))
+    head = np.where(size > 0, size - -(-SIMILAR[0] * size // SIMILAR[1]) + 1, 0)
+    ends = np.cumsum(head)
+    return keys[order[np.repeat(bounds[:-1] - (ends - head), head) + np.arange(head.sum())]], head
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs from different components in each list of rows with one hash, and how often they meet.
+
+    Rows come sorted by hash and component; a list may span batches.
+    """
+    names = ["hash", "component", "_id", "size"]
+    rest = np.zeros((4, 0), np.int64)
+
+    def met(rows):
+        hashes, component, ids, size = rows
+        n = len(ids)
+        new_list = np.append(True, hashes[1:] != hashes[:-1])
+        new_part = new_list | np.append(True, component[1:] != component[:-1])
+        list_end = np.append(np.flatnonzero(new_list), n)[np.cumsum(new_list)]
+        part_end = np.append(np.flatnonzero(new_part), n)[np.cumsum(new_part)]
+        stops = np.cumsum(list_end - part_end)
+        first = 0
+        while first < n:
+            done = stops[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(stops, done + PAIRS_AT_ONCE, "right")))
+            length = (list_end - part_end)[first:last]
+            a = np.repeat(np.arange(first, last), length)
+            b = np.arange(len(a)) + np.repeat(part_end[first:last] - (np.cumsum(length) - length), length)
+            near = SIMILAR[1] * np.minimum(size[a], size[b]) >= SIMILAR[0] * np.maximum(size[a], size[b])
+            a, b = a[near], b[near]
+            found = pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
+                                  "sizes": size[a] + size[b], "larger": np.maximum(size[a], size[b])})
+            yield pa.RecordBatch.from_pandas(found.groupby(["a", "b", "sizes", "larger"]).size().rename("shared").reset_index(),
+                                             preserve_index=False)
+            first = last
+
+    for batch in batches:
+        rest = np.concatenate([rest, np.array([batch.column(c).to_numpy() for c in names])], axis=1)
+        whole = int(np.searchsorted(rest[0], rest[0, -1])) if rest.shape[1] else 0
+        if whole:
+            yield from met(rest[:, :whole])
+            rest = rest[:, whole:]
+    if rest.shape[1]:
+        yield from met(rest)
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("keys"), batch.column("other")):
+            x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(SIMILAR[1] * both >= SIMILAR[0] * (len(x) + len(y) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def remaining_links(docs: DataFrame, components: DataFrame) -> DataFrame:
+    """All links between documents of different components: a and b.
+
+    ``docs`` has _id and text, ``components`` _id and component.  Linked sets share one of their
+    ``prefixes``, so only documents that meet there are compared.  What lies behind the
+    prefixes bounds the intersection, so most pairs that meet by chance need no comparison.
+    """
+    common = common_shingles(docs, components.count())
+
+    def first_shingles(batches):
+        for batch in batches:
+            for part in texts(batch.column("text")):
+                keys, bounds = shingle_sets(part)
+                heads, n = prefixes(keys, bounds, common)
+                owner = np.repeat(np.arange(len(n)), n)
+                yield pa.RecordBatch.from_arrays([batch.column("_id").take(pa.array(owner + part.first)), pa.array(heads),
+                                                  pa.array(np.diff(bounds)[owner])], ["_id", "hash", "size"])
+
+    held = docs.where(F.col("_id").isNotNull()).mapInArrow(first_shingles, "_id long, hash long, size long")
+    shared = stored(held.withColumn("_n", F.count("*").over(Window.partitionBy("hash"))).where(F.col("_n") > 1).drop("_n"),
+                    "shared-shingles")
+    lists = shared.join(components, "_id").select("hash", "component", "_id", "size").repartition("hash")
+    met = (lists.sortWithinPartitions("hash", "component").mapInArrow(_pairs, "a long, b long, sizes long, larger long, shared long")
+           .groupBy("a", "b", "sizes", "larger").agg(F.sum("shared").alias("shared")))
+    most = F.col("shared") + F.ceil(SIMILAR[0] * F.col("larger") / SIMILAR[1]) - 1
+    pairs = stored(met.where((SIMILAR[0] + SIMILAR[1]) * most >= SIMILAR[0] * F.col("sizes")).select("a", "b").distinct(), "pairs")
+    either = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
+    sets = stored(docs.join(either, "_id").mapInArrow(_sets, "_id long, keys binary"), "pair-sets")
+    return (pairs.join(sets.withColumnRenamed("_id", "a"), "a")
+            .join(sets.select(F.col("_id").alias("b"), F.col("keys").alias("other")), "b")
+            .select("a", "b", "keys", "other").mapInArrow(_similar, "a long, b long"))
+
+
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one that it reaches by links, found by T-occurrence search.
 
@@ -133,11 +248,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
     doc_id and text; gives doc_id, n_shingles and component_id, the smallest id that links reach.
 
     1. Equal sets collapse into the one with the smallest id.
-    2. The ``SKETCH`` smallest hashes of each set meet those of others.  Linked sets have most of
-       them in common, so a quarter shared with the first holder of these hashes puts two sets into
-       one neighbourhood, a coarse group that links do not leave.
+    2. The ``SKETCH`` smallest hashes of each set meet those of others.  A quarter shared with the
+       first holder of these hashes puts two sets into one neighbourhood, where most links lie.
     3. Each neighbourhood is searched exactly.  One above ``BLOCK_SHINGLES`` shingles is cut into blocks,
        and every two blocks are searched together in a task of their own.
+    4. ``remaining_links`` finds every link between the groups made so far, so none is lost.
 
     Upper and lower case of A-Z are equal; a text with fewer words than a shingle is one
     shingle; null, empty and blank texts have none and link with nothing.  Rows with equal ids are
@@ -166,7 +281,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
     paired = sets.withColumn("_other", other).select(
         "_id", "keys", "component", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"))
     links = paired.groupBy("component", "_low", "_high").applyInPandas(_links, "a long, b long")
-    joined = smallest_reachable(links)
+    groups = smallest_reachable(links)
+    components = stored(unique.join(groups, F.col("_id") == F.col("node"), "left").select(
+        "_id", F.coalesce("component", "_id").alias("component")).distinct(), "components")
+    joined = smallest_reachable(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                .unionByName(remaining_links(docs, components)))
     found = unique.join(joined, F.col("_id") == F.col("node"), "left").select(
         "set", "n_shingles", F.coalesce("component", "_id").alias("component_id"))
     return (sketches.join(found, ["set", "n_shingles"], "left")

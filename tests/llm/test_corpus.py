@@ -110,6 +110,22 @@ def test_links_match_brute_force(docs):
     assert got == {i: (len(s), reach[i]) for i, s in sets.items()}
 
 
+def test_links_between_texts_made_of_shared_passages(spark):
+    """Near copies link although each of their passages also stands in a document of its own."""
+    rng = random.Random(5)
+    prose = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    texts, expected = [], {}
+    for _ in range(20):
+        passages = [prose(40) for _ in range(8)]
+        for p in passages:
+            expected[len(texts)] = len(texts)
+            texts.append(f"{prose(200)} {p}")
+        expected[len(texts)] = expected[len(texts) + 1] = len(texts)
+        texts += [" ".join([*passages, prose(10)]), " ".join([*passages, prose(10)])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.link_similar(df).collect()} == expected
+
+
 @pytest.mark.parametrize("chunk", [100, 50_000])
 def test_pieces_match_the_library(docs, chunk):
     import sentencepiece

@@ -45,14 +45,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [*rows.schema.names, *COUNTS, "lines", "line_words", "line_ids"])
 
 
+def _mark(lines: str):
+    """A hash of the different lines, whatever their order."""
+    return F.aggregate(F.array_distinct(lines), F.lit(0).cast("long"), lambda mark, line: mark.bitwiseXOR(F.xxhash64(line)))
+
+
 def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = None, max_documents: int = 20,
                min_left: float = 0.5) -> DataFrame:
     """Judge documents after taking out lines that many documents of their host share.
 
     A line, compared by its lower-case words, is common when over ``max_documents`` different
-    documents of the host hold it.  Copies and edited copies of one page are not
-    different documents: those that agree in the smallest hash among their other lines
-    count once.  Adds the counts n_words, word_chars, n_symbols, n_dup_lines and
+    documents of the host hold it.  Copies of one page are not different documents: those that
+    agree in all lines which at most ``max_documents`` rows of the host hold count once.  Adds the counts n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words, and
 
     - common_lines: numbers of the document's common lines (null: none), for ``without_lines``;
@@ -71,15 +75,19 @@ def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = N
                            F.struct(*keep).alias("_doc"))
     head = f"_row long, _host {docs.schema[host].dataType.simpleString()}, _doc {numbered.schema['_doc'].dataType.simpleString()}, "
     profiles = stored(numbered.mapInArrow(_profiles, head + SCHEMA), "line-profiles")
-    ordered = F.array_sort(F.array_distinct("lines"))
-    lines = (profiles.select("_host", ordered.alias("_lines"))
-             .select("_host", F.explode("_lines").alias("line"), F.get("_lines", F.lit(0)).alias("_a"),
-                     F.get("_lines", F.lit(1)).alias("_b")))
-    common = stored(lines.select("_host", "line", F.when(F.col("line") == F.col("_a"), F.col("_b")).otherwise(F.col("_a")).alias("_other"))
-                    .distinct().groupBy("_host", "line").count().where(F.col("count") > max_documents)
+    often = stored(profiles.select("_host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("_host", "line").count()
+                   .where(F.col("count") > max_documents).select(F.col("_host").alias("_often_host"), F.col("line").alias("_often")), "frequent-lines")
+    each = profiles.select("_row", "_host", _mark("lines").alias("_all"), F.explode(F.arrays_zip("lines", "line_words", "line_ids")).alias("_line"))
+    held = stored(each.join(often, (F.col("_line.lines") == F.col("_often")) & F.col("_host").eqNullSafe(F.col("_often_host")))
+                  .groupBy("_row", "_host", "_all").agg(F.collect_list("_line").alias("_lines")), "frequent-lines-held")
+    shared = _mark("_lines.lines")
+    # What a page has besides frequent lines tells it from others; one without more is known by all its lines.
+    page = F.when(shared == F.col("_all"), shared).otherwise(shared.bitwiseXOR(F.col("_all")))
+    found = held.select("_row", "_host", page.alias("_page"), F.explode("_lines").alias("_line"))
+    common = stored(found.select("_host", F.col("_line.lines").alias("line"), "_page").distinct().groupBy("_host", "line").count()
+                    .where(F.col("count") > max_documents)
                     .select(F.col("_host").alias("_common_host"), F.col("line").alias("_common")), "common-lines")
-    each = profiles.select("_row", "_host", F.explode(F.arrays_zip("lines", "line_words", "line_ids")).alias("_line"))
-    taken = stored(each.join(common, (F.col("_line.lines") == F.col("_common")) & F.col("_host").eqNullSafe(F.col("_common_host")))
+    taken = stored(found.join(common, (F.col("_line.lines") == F.col("_common")) & F.col("_host").eqNullSafe(F.col("_common_host")))
                    .groupBy("_row").agg(F.sum("_line.line_words").alias("_taken"),
                                         F.collect_list("_line.line_ids").alias("common_lines")), "lines-taken")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

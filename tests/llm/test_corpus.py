@@ -80,6 +80,17 @@ def test_line_rules_find_common_lines(spark):
     assert got[33].n_words == 0 and got[33].base_failed and not got[34].kept
 
 
+def test_line_rules_count_pages_with_many_common_lines(spark):
+    """Twenty template lines are common on a hundred pages; lines of thirty copies of one page are not."""
+    template = [f"template line {k} of this site" for k in range(20)]
+    texts = ["\n".join([*template, f"page {i} says something of its own"]) for i in range(100)]
+    texts += ["\n".join(f"copied line {k} tells a story" for k in range(10))] * 30
+    df = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_rules.line_rules(df).collect()}
+    assert all(sorted(got[i].common_lines) == list(range(20)) and not got[i].kept for i in range(100))
+    assert all(got[i].common_lines is None and got[i].kept for i in range(100, 130))
+
+
 def test_repeats_match_brute_force(docs):
     first, expected = {}, []
     texts = sorted({(i, t or "") for i, t, *_ in rows()})

@@ -18,9 +18,9 @@ BUCKET = 1000
 
 
 def _matrix(codes: pa.Array) -> np.ndarray:
-    """Codes as rows of a matrix; a code is a vector of length 127 rounded to bytes."""
+    """Codes as rows of a matrix; a code is a vector of length 1 in single precision."""
     data = b"".join(codes.to_pylist())
-    return np.frombuffer(data, np.int8).reshape(len(codes), -1).astype(np.float32) / 127
+    return np.frombuffer(data, np.float32).reshape(len(codes), -1)
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +29,8 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, v in zip(batch.column("id").to_pylist(), batch.column("vector")):
             x = v.values.to_numpy(zero_copy_only=False).astype(float)
             ids.append(i)
-            codes.append(np.round(127 * x / np.linalg.norm(x / np.abs(x).max()) / np.abs(x).max()).astype(np.int8).tobytes())
+            x = x / np.abs(x).max()
+            codes.append((x / np.linalg.norm(x)).astype(np.float32).tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(codes, pa.binary())], ["id", "code"])
 
 

@@ -163,6 +163,18 @@ def test_nearest_finds_most_neighbours(spark):
     assert len(got) == 50 and hits >= 45
 
 
+def test_nearest_in_a_large_group_of_near_equal_vectors(spark):
+    rng = np.random.default_rng(2)
+    x = (rng.normal(size=64) + 0.1 * rng.normal(size=(4000, 64))).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(df, F.col("vec_id") % 100 == 0).collect()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = unit[::100] @ unit.T
+    near[np.arange(40), np.arange(0, 4000, 100)] = -2
+    hits = sum(r.score >= np.sort(near[r.query_id // 100])[-5] - 1e-12 for r in got)
+    assert len(got) == 200 and hits >= 180, hits
+
+
 def test_classifiers_on_held_out_labels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

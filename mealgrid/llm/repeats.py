@@ -71,12 +71,13 @@ def _windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in texts(batch.column("text")):
             found, hashes = _word_hashes(part)
-            at, _ = _ranges(batch.column("_parts"), part, found.bounds)
+            at, entry = _ranges(batch.column("_parts"), part, found.bounds)
             owner = np.searchsorted(found.bounds, at, "right") - 1
-            take = pa.array(owner + part.first)
+            start, _, block = batch.column("_parts").slice(part.first, part.last - part.first).flatten().flatten()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(take), batch.column("_text").take(take), pa.array(at - found.bounds[owner]),
-                 pa.array(hash_spans(hashes, at, at + LENGTH).view(np.int64))], ["_id", "_text", "start", "window"])
+                [batch.column("_id").take(pa.array(owner + part.first)), block.take(pa.array(entry)),
+                 pa.array(at - found.bounds[owner] - start.to_numpy()[entry]),
+                 pa.array(hash_spans(hashes, at, at + LENGTH).view(np.int64))], ["_id", "block", "offset", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,8 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     Every document is parsed relative to an index of all blocks of all documents, which
     names the first document of each block.  A block seen before is one factor.  Where
     the parse leaves off, a copied passage may still reach into the next block; so of blocks that
-    differ but share a seed, each window is looked up by itself.  Gives _id, _text (hash of
+    differ but share a seed, each window is looked up by itself, and what is found holds wherever
+    the document has that block.  Gives _id, _text (hash of
     the text), start, count and source: windows start .. start+count-1 also start in source.
     """
     index = stored(docs.mapInArrow(_index, "_id long, _text long, start long, count long, seed long, block long"),
@@ -122,13 +124,16 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     seeds = (first.groupBy("seed").agg(F.min("first._id").alias("a"), F.max("first._id").alias("b"))
              .where(F.col("a") < F.col("b")).select("seed"))
     open_ends = (first.join(seeds, "seed").groupBy("first._id", "first._text")
-                 .agg(F.collect_list(F.struct("first.start", "first.count")).alias("_parts")))
+                 .agg(F.collect_list(F.struct("first.start", "first.count", "block")).alias("_parts")))
     looked_up = stored(docs.join(open_ends, ["_id", "_text"]).dropDuplicates(["_id", "_text"])
-                       .mapInArrow(_windows_of, "_id long, _text long, start long, window long"), "repeat-windows")
+                       .mapInArrow(_windows_of, "_id long, block long, offset long, window long"), "repeat-windows")
     sources = (looked_up.groupBy("window").agg(F.min("_id").alias("source"), F.max("_id").alias("last"))
                .where(F.col("last") > F.col("source")).drop("last"))
-    single = (looked_up.join(stored(sources, "repeat-sources"), "window").where(F.col("_id") > F.col("source"))
-              .select("_id", "_text", "start", F.lit(1).cast("long").alias("count"), "source"))
+    found = (looked_up.join(stored(sources, "repeat-sources"), "window").where(F.col("_id") > F.col("source"))
+             .groupBy("_id", "block").agg(F.collect_list(F.struct("offset", "source")).alias("_found")))
+    single = (index.join(found, ["_id", "block"]).select("_id", "_text", "start", F.explode("_found").alias("_at"))
+              .select("_id", "_text", (F.col("start") + F.col("_at.offset")).alias("start"), F.lit(1).cast("long").alias("count"),
+                      F.col("_at.source").alias("source")))
     return whole.unionByName(single)
 
 

@@ -28,6 +28,8 @@ def rows():
             words = out[-1][1].split()
             words[len(words) // 2:len(words) // 2 + 1] = ["edited"]
         out.append((i, " ".join(words) + "\n" * (i % 2), f"s{i % 3}", "x", "y"))
+    paragraph = prose(100) + passage + prose(100)
+    out.append((46, " ".join(paragraph + paragraph), "s1", None, None))
     return out + [(40, None, "s0", None, None), (41, "", None, None, None), (42, " \n\t", "s1", None, None), (43, "one", "s1", None, None),
                   (44, out[0][1], "s2", None, None), (44, out[0][1], "s2", None, None), (45, "ab " * 3000, "s2", None, None)]
 

@@ -19,9 +19,21 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealgrid.session import new_run_dir
 from mealgrid.sources.tables import Tables
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    What follows then starts from files that outlive any executor, and their size
+    tells Spark which joins to broadcast.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def distinct_lines(t: Tables) -> DataFrame:
     """Order lines, one row per line id.
 

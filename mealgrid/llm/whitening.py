@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -37,9 +38,13 @@ def number_rows(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def block_matrix(rows: DataFrame, vector: Column, columns: int) -> BlockMatrix:
-    """Rows of a table, placed by their ``row``, as distributed blocks.  Missing rows are zero."""
+    """Rows of a table, placed by their ``row``, as distributed blocks.  Missing rows are zero.
+
+    Every multiplication reads the blocks twice, so they are kept once built.
+    """
     indexed = rows.select(F.col("row").alias("index"), array_to_vector(vector).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), numCols=columns).toBlockMatrix(BLOCK, BLOCK)
+    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), numCols=columns).toBlockMatrix(
+        BLOCK, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, rows: int) -> np.ndarray:

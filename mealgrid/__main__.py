@@ -17,14 +17,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from mealgrid.operators import approx, integrity, maintenance
+from mealgrid.operators import accounts, approx, integrity, maintenance
 from mealgrid.plans import customers, menu, orders, suppliers
 from mealgrid.session import configure
 from mealgrid.sources import catalog, layout, tables
 from mealgrid.streaming import monthly_counts, order_lines
 from mealgrid.synth import generate
 
-MODULES = (customers, suppliers, menu, orders, approx, integrity, maintenance, tables, catalog,
+MODULES = (customers, suppliers, menu, orders, accounts, approx, integrity, maintenance, tables, catalog,
            layout, order_lines, monthly_counts, generate)
 
 

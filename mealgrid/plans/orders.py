@@ -180,3 +180,45 @@ SELECT isodow(timestamp) AS weekday, hour(timestamp) AS hour, COUNT(*) AS orders
        COUNT(*) / (SELECT COUNT(*) FROM delivery_orders WHERE timestamp IS NOT NULL) AS share
 FROM delivery_orders WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+
+def reconcile_payments(spark: SparkSession, source) -> DataFrame:
+    """Orders and payments that don't add up, one row per finding.
+
+    unpaid_order: the order names no existing payment; unused_payment: no order names it (order_id is null);
+    shared_payment: another order names the same payment; failed_payment: delivered although
+    the payment failed; foreign_card: paid with a saved card of another user than the order's.
+    """
+    t = Tables.of(spark, source)
+    orders = t.orders.select(F.col("id").alias("order_id"), "payment_id", "user_id", "status")
+    named = orders.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(F.count("*").alias("_orders"))
+    owners = t.user_cards.select(F.col("id").alias("card_id"), F.col("user_id").alias("_owner"))
+    payments = (t.payments.select(F.col("id").alias("payment_id"), "card_id", F.col("status").alias("_paid"))
+                .join(named, "payment_id", "left").join(owners, "card_id", "left"))
+    findings = F.array(
+        F.when(F.col("_found").isNull(), "unpaid_order"),
+        F.when(F.col("_orders") > 1, "shared_payment"),
+        F.when((F.col("status") == "delivered") & (F.col("_paid") == "failed"), "failed_payment"),
+        F.when(F.col("_owner") != F.col("user_id"), "foreign_card"))
+    of_orders = (orders.join(payments.withColumn("_found", F.lit(True)), "payment_id", "left")
+                 .select(F.explode(F.array_compact(findings)).alias("kind"), "order_id", "payment_id"))
+    unused = payments.where(F.col("_orders").isNull()).select(
+        F.lit("unused_payment").alias("kind"), F.lit(None).cast("long").alias("order_id"), "payment_id")
+    return of_orders.unionByName(unused)
+
+
+RECONCILE_PAYMENTS_SQL = """
+SELECT 'unpaid_order' AS kind, o.id AS order_id, o.payment_id FROM delivery_orders o
+WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.id = o.payment_id)
+UNION ALL
+SELECT 'unused_payment', NULL, p.id FROM payments p WHERE NOT EXISTS (SELECT 1 FROM delivery_orders o WHERE o.payment_id = p.id)
+UNION ALL
+SELECT 'shared_payment', o.id, o.payment_id FROM delivery_orders o JOIN payments p ON p.id = o.payment_id
+WHERE o.payment_id IN (SELECT payment_id FROM delivery_orders GROUP BY payment_id HAVING COUNT(*) > 1)
+UNION ALL
+SELECT 'failed_payment', o.id, o.payment_id FROM delivery_orders o JOIN payments p ON p.id = o.payment_id
+WHERE o.status = 'delivered' AND p.status = 'failed'
+UNION ALL
+SELECT 'foreign_card', o.id, o.payment_id FROM delivery_orders o JOIN payments p ON p.id = o.payment_id
+JOIN user_cards c ON c.id = p.card_id WHERE c.user_id <> o.user_id
+"""

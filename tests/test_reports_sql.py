@@ -8,6 +8,7 @@ from mealgrid.operators import approx
 from mealgrid.plans import customers as C
 from mealgrid.plans import menu as M
 from mealgrid.plans import orders as O
+from mealgrid.plans import recommend as R
 from mealgrid.plans import suppliers as S
 from tests.util import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -47,6 +48,9 @@ REPORTS = [
     (O.courier_monthly_performance, O.COURIER_MONTHLY_PERFORMANCE_SQL, None),
     (O.hourly_demand, O.HOURLY_DEMAND_SQL, None),
     (C.delivery_address_matches, C.DELIVERY_ADDRESS_MATCHES_SQL, None),
+    (C.customer_retention, C.CUSTOMER_RETENTION_SQL, None),
+    (O.reconcile_payments, O.RECONCILE_PAYMENTS_SQL, None),
+    (R.dishes_bought_together, R.DISHES_BOUGHT_TOGETHER_SQL, None),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -17,15 +17,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from mealgrid.operators import accounts, approx, integrity, maintenance
-from mealgrid.plans import customers, menu, orders, suppliers
+from mealgrid.operators import accounts, approx, facts, integrity, maintenance, masking
+from mealgrid.plans import customers, discounts, menu, orders, recommend, suppliers
 from mealgrid.session import configure
 from mealgrid.sources import catalog, layout, tables
 from mealgrid.streaming import monthly_counts, order_lines
 from mealgrid.synth import generate
 
-MODULES = (customers, suppliers, menu, orders, accounts, approx, integrity, maintenance, tables, catalog,
-           layout, order_lines, monthly_counts, generate)
+MODULES = (customers, suppliers, menu, orders, recommend, discounts, accounts, approx, facts, integrity,
+           maintenance, masking, tables, catalog, layout, order_lines, monthly_counts, generate)
 
 
 def jobs() -> dict:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.common import distinct_lines, order_spend
+from mealgrid.operators.common import order_spend
 from mealgrid.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def approx_distinct_buyers_per_supplier(spark: SparkSession, source,
     menu stays within 5% (about 12 KB of sketch per supplier).
     """
     t = Tables.of(spark, source)
-    dish_orders = (distinct_lines(t)
+    dish_orders = (t.lines_stored
                    .join(t.dishes.select(F.col("id").alias("dish_id"), "supplier_id"), "dish_id")
                    .select("order_id", "supplier_id").distinct())
     buyers = (dish_orders

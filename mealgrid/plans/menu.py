@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import (
-    days_before, distinct_lines, mean_double, midnight, top_k, ts_lit,
+    days_before, mean_double, midnight, top_k, ts_lit,
 )
 from mealgrid.plans.suppliers import _global_mean, dish_line_counts
 from mealgrid.schema import DISH_COLUMNS
@@ -21,13 +21,12 @@ def dishes_with_ingredient(spark: SparkSession, source, text: str = "mushroom")
 DISHES_WITH_INGREDIENT_SQL = "SELECT * FROM dishes WHERE contains(ingredients, 'mushroom')"
 
 
-def _recent_dish_ids(t: Tables, as_of, days: int) -> DataFrame:
-    """``dish_id`` values (null included) of lines in existing orders dated on or
-    after the cutoff, as distinct (order, dish) pairs reduced map-side first."""
+def _recent_dish_ids(t: Tables, lines: DataFrame, as_of, days: int) -> DataFrame:
+    """Distinct ``dish_id`` values of those lines whose order is dated on or after the cutoff."""
     cutoff = ts_lit(days_before(as_of, days))
     recent = t.orders.where(F.col("timestamp") >= cutoff).select(F.col("id").alias("order_id"))
-    pairs = t.lines_stored.select("order_id", "dish_id").distinct()
-    return pairs.join(recent, "order_id", "left_semi").select("dish_id")
+    pairs = lines.select("order_id", "dish_id").distinct()
+    return pairs.join(recent, "order_id", "left_semi").select("dish_id").distinct()
 
 
 def stale_dishes(spark: SparkSession, source, as_of="2024-12-31", supplier_id: int = 1,
@@ -37,33 +36,23 @@ def stale_dishes(spark: SparkSession, source, as_of="2024-12-31", supplier_id: i
     The list keeps the null ``dish_id`` of commodity lines; under three-valued
     logic one null in the list makes every ``id NOT IN (list)`` unknown, so the
     result is then empty.  Spark's null-aware anti join evaluates exactly that.
-    Its list is first cut down, in one pass over the lines, to the supplier's
-    own dish ids plus at most one null, which decides the same membership and
-    keeps the broadcast side within one menu.
+    Only lines that name one of the supplier's own dishes, or none, can decide it, so
+    the others are dropped while the lines are scanned.
     """
     t = Tables.of(spark, source)
     mine = t.dishes.where(F.col("supplier_id") == supplier_id)
     hits = mine.select(F.col("id").alias("dish_id"), F.lit(True).alias("_mine"))
-    listed = (_recent_dish_ids(t, as_of, days).join(hits, "dish_id", "left")
-              .where(F.col("_mine") | F.col("dish_id").isNull())
-              .select("dish_id").distinct())
-    return mine.where(~F.col("id").isin(listed))
-
-
-STALE_DISHES_SQL = """
-SELECT d.* FROM dishes d WHERE d.supplier_id = 1 AND d.id NOT IN (
-  SELECT oc.dish_id FROM orders_composition oc JOIN delivery_orders o ON oc.order_id = o.id
-  WHERE o.timestamp >= TIMESTAMP '2024-12-24')
-"""
+    lines = t.lines_stored.join(hits, "dish_id", "left").where(F.col("_mine") | F.col("dish_id").isNull())
+    return mine.where(~F.col("id").isin(_recent_dish_ids(t, lines, as_of, days)))
 
 
 def stale_dishes_intended(spark: SparkSession, source, as_of="2024-12-31",
                           supplier_id: int = 1, days: int = 7) -> DataFrame:
     """A supplier's dishes that no line of an order since the cutoff names."""
     t = Tables.of(spark, source)
-    ids = _recent_dish_ids(t, as_of, days).where(F.col("dish_id").isNotNull()).select(
-        F.col("dish_id").alias("id"))
-    return t.dishes.where(F.col("supplier_id") == supplier_id).join(ids, "id", "left_anti")
+    mine = t.dishes.where(F.col("supplier_id") == supplier_id)
+    lines = t.lines_stored.join(mine.select(F.col("id").alias("dish_id")), "dish_id", "left_semi")
+    return mine.join(_recent_dish_ids(t, lines, as_of, days).withColumnRenamed("dish_id", "id"), "id", "left_anti")
 
 
 STALE_DISHES_INTENDED_SQL = """
@@ -143,14 +132,6 @@ def premium_categories(spark: SparkSession, source, more_than: int = 10) -> Data
                                                   "avg_category_cost")
 
 
-PREMIUM_CATEGORIES_SQL = """
-SELECT c.id, c.name, COUNT(DISTINCT d.id) AS dish_count, AVG(d.cost)::DOUBLE AS avg_category_cost
-FROM categories c JOIN categories_to_targets ct ON ct.category_id = c.id
-JOIN dishes d ON d.id = ct.dish_id
-GROUP BY ALL HAVING COUNT(DISTINCT d.id) > 10 AND AVG(d.cost) > (SELECT AVG(cost) FROM dishes)
-"""
-
-
 def top_category(spark: SparkSession, source, k: int = 1) -> DataFrame:
     """The ``k`` categories whose linked dishes appear in the most order lines.
 
@@ -179,7 +160,7 @@ def dishes_ordered_between(spark: SparkSession, source, start="2024-03-01",
               .select(F.col("id").alias("order_id"), F.col("timestamp").alias("order_time"),
                       F.col("status").alias("order_status"), "source_address",
                       "target_address"))
-    lines = distinct_lines(t).join(orders, "order_id")
+    lines = t.lines_stored.join(orders, "order_id").dropDuplicates(["id"])
     return (lines.join(t.dishes.withColumnRenamed("id", "dish_id"), "dish_id")
             .select(F.col("dish_id").alias("id"), *DISH_COLUMNS[1:], "order_time",
                     "order_status", "source_address", "target_address"))

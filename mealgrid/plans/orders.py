@@ -95,12 +95,6 @@ def courier_workload(spark: SparkSession, source, year: int = 2024, month: int =
     return attach(counts, t.couriers)
 
 
-COURIER_WORKLOAD_SQL = """
-SELECT c.*, COUNT(*) AS total_orders FROM couriers c JOIN delivery_orders o ON o.courier_id = c.id
-WHERE year(o.timestamp) = 2024 AND month(o.timestamp) = 3 GROUP BY ALL
-"""
-
-
 def payment_method_mix(spark: SparkSession, source) -> DataFrame:
     """Payments per calendar month and payment method, with failures and the method's
     share of the month.

@@ -99,20 +99,6 @@ def suppliers_on_street(spark: SparkSession, source, text: str = "Quayside") ->
 SUPPLIERS_ON_STREET_SQL = "SELECT * FROM suppliers WHERE contains(address, 'Quayside')"
 
 
-def _order_dish_counts(t: Tables) -> DataFrame:
-    """Lines per (order, dish id) for named dish ids, combined map-side."""
-    return (distinct_lines(t).where(F.col("dish_id").isNotNull())
-            .groupBy("order_id", "dish_id").agg(F.count("*").alias("n")))
-
-
-def _order_supplier_counts(t: Tables) -> DataFrame:
-    """Lines per (order, supplier) over lines naming an existing dish."""
-    dishes = t.dishes.select(F.col("id").alias("dish_id"), "supplier_id", "cost")
-    return (_order_dish_counts(t).join(dishes, "dish_id")
-            .groupBy("order_id", "supplier_id")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("cost")).alias("sales")))
-
-
 def lowest_selling_suppliers(spark: SparkSession, source, as_of="2024-12-31",
                              months: int = 1, k: int = 5) -> DataFrame:
     """Bottom ``k`` suppliers by dish sales since a cutoff, as the SQL computes.
@@ -129,11 +115,10 @@ def lowest_selling_suppliers(spark: SparkSession, source, as_of="2024-12-31",
     cutoff = ts_lit(months_before(as_of, months))
     times = t.orders.select(F.col("id").alias("order_id"), "timestamp")
     kept_line = F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff)
-    # Per named dish id: its lines and the kept ones, from per-order counts.
-    per_dish = (_order_dish_counts(t).join(times, "order_id", "left")
+    # Per named dish id: its lines and the kept ones.
+    per_dish = (distinct_lines(t).where(F.col("dish_id").isNotNull()).join(times, "order_id", "left")
                 .groupBy(F.col("dish_id").alias("id"))
-                .agg(F.sum("n").alias("named"),
-                     F.sum(F.when(kept_line, F.col("n")).otherwise(0)).alias("kept")))
+                .agg(F.count("*").alias("named"), F.count(F.when(kept_line, 1)).alias("kept")))
     # A never-named dish forms one row with a null order time, which is kept.
     dish_rows = (t.dishes.join(per_dish, "id", "left")
                  .select("supplier_id",
@@ -154,8 +139,10 @@ def lowest_selling_suppliers_intended(spark: SparkSession, source, as_of="2024-1
     t = Tables.of(spark, source)
     cutoff = ts_lit(months_before(as_of, months))
     recent = t.orders.where(F.col("timestamp") >= cutoff).select(F.col("id").alias("order_id"))
-    sales = (_order_supplier_counts(t).join(recent, "order_id", "left_semi")
-             .groupBy(F.col("supplier_id").alias("id")).agg(F.sum("sales").alias("sales")))
+    sold = (t.lines_stored.where(F.col("dish_id").isNotNull()).join(recent, "order_id", "left_semi")
+            .dropDuplicates(["id"]).groupBy(F.col("dish_id").alias("id")).agg(F.count("*").alias("n")))
+    sales = (t.dishes.join(sold, "id").groupBy(F.col("supplier_id").alias("id"))
+             .agg(F.sum(F.col("n") * F.col("cost")).alias("sales")))
     rows = (t.suppliers.join(sales, "id", "left")
             .select(*SUPPLIER_COLUMNS,
                     F.coalesce("sales", F.lit(0)).cast("long").alias("total_sales")))
@@ -223,12 +210,6 @@ def premium_suppliers(spark: SparkSession, source) -> DataFrame:
     return t.suppliers.join(cheap, "id", "left_anti")
 
 
-PREMIUM_SUPPLIERS_SQL = """
-SELECT s.* FROM suppliers s WHERE NOT EXISTS (
-  SELECT 1 FROM dishes d WHERE d.supplier_id = s.id AND d.cost <= (SELECT AVG(cost) FROM dishes))
-"""
-
-
 def avg_dishes_per_supplier(spark: SparkSession, source) -> DataFrame:
     """Mean number of dishes per supplier id that appears in the dish table."""
     t = Tables.of(spark, source)
@@ -251,22 +232,17 @@ def above_average_suppliers(spark: SparkSession, source) -> DataFrame:
     return attach(chosen, t.suppliers)
 
 
-ABOVE_AVERAGE_SUPPLIERS_SQL = """
-SELECT s.*, AVG(d.rating)::DOUBLE AS supplier_avg_rating
-FROM suppliers s JOIN dishes d ON d.supplier_id = s.id
-GROUP BY ALL HAVING AVG(d.rating) > (SELECT AVG(rating) FROM dishes)
-"""
-
-
 def _peak_months(t: Tables, year: int, distinct_orders: bool) -> DataFrame:
     lo, hi = year_range(year)
     dated = t.orders.where(in_range("timestamp", lo, hi)).select(
         F.col("id").alias("order_id"), month_start("timestamp").alias("month"))
-    per_order = _order_supplier_counts(t).join(dated, "order_id")
-    # Each (order, supplier) row is one order; its n is that order's lines.
-    measure = F.count("*") if distinct_orders else F.sum("n")
-    counts = (per_order.groupBy(F.col("supplier_id").alias("id"), "month")
-              .agg(measure.cast("long").alias("order_count")))
+    sellers = t.dishes.select(F.col("id").alias("dish_id"), F.col("supplier_id").alias("id"))
+    if distinct_orders:
+        # Repeated lines don't matter where each order counts once.
+        sold = t.lines_stored.drop("id").join(sellers, "dish_id").select("order_id", "id").distinct()
+    else:
+        sold = distinct_lines(t).drop("id").join(sellers, "dish_id").select("order_id", "id")
+    counts = sold.join(dated, "order_id").groupBy("id", "month").agg(F.count("*").alias("order_count"))
     # At most twelve rows per supplier reach the window.
     best = F.max("order_count").over(Window.partitionBy("id"))
     peaks = counts.withColumn("best", best).where(F.col("order_count") == F.col("best"))

@@ -294,11 +294,18 @@ def generate_commodities(suppliers: DataFrame, templates: DataFrame, cfg: GenCon
 
 def generate_order_lines(orders: DataFrame, dishes: DataFrame, commodities: DataFrame,
                          cfg: GenConfig) -> DataFrame:
-    """1-9 lines per order; the first 0..n are dishes, the rest commodities."""
+    """1-9 lines per order; the first 0..n are dishes, the rest commodities.
+
+    Where one of the two tables is empty every line names an item of the other; without
+    any items there are no lines.
+    """
     s = cfg.seed
     counts = orders.select(F.col("id").alias("order_id")).select(
         "order_id", between(s, "lines", 1, 9, "order_id").alias("n"))
-    counts = counts.withColumn("m", between(s, "dish_lines", F.lit(0), F.col("n"), "order_id"))
+    counts = counts.withColumn("m", F.lit(0) if dishes.isEmpty() else F.col("n") if commodities.isEmpty()
+                               else between(s, "dish_lines", F.lit(0), F.col("n"), "order_id"))
+    if dishes.isEmpty() and commodities.isEmpty():
+        counts = counts.limit(0)
     slots = counts.select("order_id", "m", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("slot"))
     slots = slots.withColumn("line_key", F.concat_ws(":", "order_id", "slot"))
     dish_slots = sample_foreign_key(slots.where(F.col("slot") <= F.col("m")), dishes, s,

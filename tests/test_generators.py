@@ -210,3 +210,13 @@ def test_second_run_continues_ids_and_adds_rows(spark):
     G.generate_dataset(spark, reset, small, reset=True).collect()
     after = TableStore(spark, store.root).read("users").agg(F.min("id"), F.count("*")).first()
     assert tuple(after) == (2 * first["users"] + 1, first["users"])
+
+
+def test_lines_name_items_of_the_table_that_has_any(spark):
+    cfg = G.GenConfig(scale=1, seed=3)
+    orders, items, none = spark.range(1, 200), spark.range(5, 9), spark.range(0)
+    for dishes, goods, column in ((items, none, "dish_id"), (none, items, "commodity_id")):
+        rows = G.generate_order_lines(orders, dishes, goods, cfg).collect()
+        assert len({r.order_id for r in rows}) == 199 and {r[column] for r in rows} == {5, 6, 7, 8}
+        assert all((r.dish_id is None) != (r.commodity_id is None) for r in rows)
+    assert G.generate_order_lines(orders, none, none, cfg).count() == 0

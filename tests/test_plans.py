@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from mealgrid.plans import customers, menu, orders, suppliers
 from tests.test_reports_sql import REPORTS
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -15,7 +16,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [r[0] for r in REPORTS], ids=[r[0].__name__ for r in REPORTS])
+CHECKED = [r[0] for r in REPORTS] + [
+    menu.stale_dishes, menu.premium_categories, customers.monthly_order_counts, customers.cardless_multi_address_users,
+    suppliers.premium_suppliers, suppliers.above_average_suppliers, orders.courier_workload]
+
+
+@pytest.mark.parametrize("report", CHECKED, ids=[r.__name__ for r in CHECKED])
 def test_plan_shape(spark, data_dir, report):
     plan = plan_of(report(spark, os.path.join(data_dir, "sf0.01")))
     for op in BANNED:

@@ -17,8 +17,6 @@ REPORTS = [
     (C.top_spender, C.TOP_SPENDER_SQL, None),
     (C.top_spenders, C.TOP_SPENDERS_SQL, None),
     (C.avg_monthly_orders, C.AVG_MONTHLY_ORDERS_SQL, None),
-    (C.monthly_order_counts, C.MONTHLY_ORDER_COUNTS_SQL, 0),
-    (C.cardless_multi_address_users, C.CARDLESS_MULTI_ADDRESS_USERS_SQL, None),
     (C.users_active_every_month, C.USERS_ACTIVE_EVERY_MONTH_SQL, None),
     (C.users_by_surname_prefix, C.USERS_BY_SURNAME_PREFIX_SQL, None),
     (C.users_with_unused_address_intended, C.USERS_WITH_UNUSED_ADDRESS_INTENDED_SQL, None),
@@ -29,21 +27,16 @@ REPORTS = [
     (S.suppliers_on_street, S.SUPPLIERS_ON_STREET_SQL, None),
     (S.lowest_selling_suppliers_intended, S.LOWEST_SELLING_SUPPLIERS_INTENDED_SQL, None),
     (S.supplier_price_bands, S.SUPPLIER_PRICE_BANDS_SQL, None),
-    (S.premium_suppliers, S.PREMIUM_SUPPLIERS_SQL, None),
     (S.avg_dishes_per_supplier, S.AVG_DISHES_PER_SUPPLIER_SQL, None),
-    (S.above_average_suppliers, S.ABOVE_AVERAGE_SUPPLIERS_SQL, None),
     (S.supplier_peak_months, S.SUPPLIER_PEAK_MONTHS_SQL, None),
     (S.supplier_peak_months_intended, S.SUPPLIER_PEAK_MONTHS_INTENDED_SQL, None),
     (S.supplier_monthly_revenue, S.SUPPLIER_MONTHLY_REVENUE_SQL, None),
     (M.dishes_with_ingredient, M.DISHES_WITH_INGREDIENT_SQL, None),
-    (M.stale_dishes, M.STALE_DISHES_SQL, None),
     (M.stale_dishes_intended, M.STALE_DISHES_INTENDED_SQL, None),
     (M.widely_offered_dishes, M.WIDELY_OFFERED_DISHES_SQL, None),
     (M.exclusive_dishes, M.EXCLUSIVE_DISHES_SQL, None),
     (M.least_ordered_dishes, M.LEAST_ORDERED_DISHES_SQL, None),
-    (M.premium_categories, M.PREMIUM_CATEGORIES_SQL, None),
     (O.avg_order_positions, O.AVG_ORDER_POSITIONS_SQL, None),
-    (O.courier_workload, O.COURIER_WORKLOAD_SQL, None),
     (O.payment_method_mix, O.PAYMENT_METHOD_MIX_SQL, None),
     (O.courier_monthly_performance, O.COURIER_MONTHLY_PERFORMANCE_SQL, None),
     (O.hourly_demand, O.HOURLY_DEMAND_SQL, None),

@@ -54,6 +54,23 @@ def stored_schema(spark: SparkSession, location: str, every_file: bool = False)
         spark.conf.set(NTZ, before)
 
 
+# What files of a table looked like when their schema was last read, and that schema.
+_SEEN: dict[str, tuple[tuple, T.StructType]] = {}
+
+
+def known_schema(spark: SparkSession, location: str) -> T.StructType:
+    """``stored_schema``, remembered while number, total size and time of the files stay the same."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return stored_schema(spark, location)
+    total = fs.getContentSummary(path)
+    now = total.getLength(), total.getFileCount(), fs.getFileStatus(path).getModificationTime()
+    if location not in _SEEN or _SEEN[location][0] != now:
+        _SEEN[location] = now, stored_schema(spark, location)
+    return _SEEN[location][1]
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``{path}/{name}.parquet`` with its declared schema.
 
@@ -62,7 +79,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     listed anew on every call, so ones added meanwhile are seen.
     """
     location = f"{path.rstrip('/')}/{name}.parquet"
-    found = stored_schema(spark, location)
+    found = known_schema(spark, location)
     check_schema(name, found)
     extra = [f for f in found.fields if f.name not in SCHEMAS[name].names]
     return spark.read.schema(T.StructType(SCHEMAS[name].fields + extra)).parquet(location).select(*SCHEMAS[name].names)

@@ -8,6 +8,7 @@ distributed Spark jobs over immutable snapshots in a ``TableStore``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 from functools import reduce
 from urllib.parse import unquote, urlparse
@@ -19,8 +20,8 @@ from pyspark.sql import types as T
 from mealgrid.operators.integrity import column_violations
 from mealgrid.schema import FEED_TABLES, SCHEMAS, foreign_keys, parents_first
 from mealgrid.session import new_run_dir
-from mealgrid.sources.store import TableStore, path_exists
-from mealgrid.sources.tables import Tables
+from mealgrid.sources.store import TableStore, list_dir, path_exists
+from mealgrid.sources.tables import Tables, file_state
 
 # Columns filled with the load time when a batch omits them.
 LOAD_TIME_COLUMNS = {"delivery_orders": ("timestamp",), "payments": ("timestamp",)}
@@ -315,7 +316,15 @@ def _outcome_rows(spark: SparkSession, table_path: str, name: str, outcome: str,
     return spark.read.schema(schema).parquet(folder)
 
 
-def ingest_tables(spark: SparkSession, source, store_root: str | None = None) -> DataFrame:
+def _feed_name(spark: SparkSession, source) -> str:
+    """A name that stays the same while a folder's files do."""
+    if isinstance(source, Tables):
+        return "tables"
+    states = [file_state(spark, f"{source.rstrip('/')}/{name}.parquet") for name in FEED_TABLES]
+    return hashlib.sha256(repr((source, states)).encode()).hexdigest()[:16]
+
+
+def ingest_tables(spark: SparkSession, source, store_root: str | None = None, feed: str | None = None) -> DataFrame:
     """Load the twelve raw tables into a validated store, quarantining bad rows.
 
     Copies of a row (same id) collapse to one.  A row is quarantined when it
@@ -326,13 +335,19 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
     Per table, the collapsed rows are staged once (copies dropped map-side),
     the checks read the staged rows and produce only (id, reason) pairs, and
     one pass writes every row under its outcome, ``accepted`` or
-    ``quarantined`` (with its reasons).  A rerun with the same ``store_root``
-    skips tables already written, so a restart loads no row twice and loses
-    none; the store's manifest switches to the loaded tables in one commit.
-    Returns per-table counts.
+    ``quarantined`` (with its reasons).  The store takes up all accepted rows in one commit.
+
+    Further feeds append to the same ``store_root``.  Their rows may refer to stored parents; rows whose
+    id is stored already are copies, and a stored email is a duplicate whatever the ids.  ``feed`` names the
+    delivery, by default after the files of ``source``: a rerun of the same feed skips what it has already
+    written, so a restart loads no row twice and loses none.  Name it if ``source`` is a bundle of
+    tables, as all unnamed bundles count as one feed.
+
+    Returns per-table counts of this feed.
     """
-    root = (store_root or new_run_dir(spark, "ingest")).rstrip("/")
-    store = TableStore(spark, root)
+    store_root = (store_root or new_run_dir(spark, "ingest")).rstrip("/")
+    root = f"{store_root}/feeds/{feed or _feed_name(spark, source)}"
+    store = TableStore(spark, store_root)
     raw = Tables.of(spark, source)
     fks = foreign_keys(FEED_TABLES)
     for name in parents_first(FEED_TABLES):
@@ -341,7 +356,10 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
             continue
         staged_path = f"{root}/staged/{name}"
         if not path_exists(spark, f"{staged_path}/_SUCCESS"):
-            raw[name].dropDuplicates(["id"]).write.mode("overwrite").parquet(staged_path)
+            rows = raw[name].dropDuplicates(["id"])
+            if store.locations(name):
+                rows = rows.join(store.read(name).select("id"), "id", "left_anti")
+            rows.select(*SCHEMAS[name].names).write.mode("overwrite").parquet(staged_path)
         rows = spark.read.schema(SCHEMAS[name]).parquet(staged_path)
         reasons = [_reasons(rows, name)]
         if name == "users":
@@ -350,11 +368,13 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
             reasons.append(rows.join(first, "email")
                            .where(F.col("id") > F.col("_first"))
                            .select("id", F.lit("duplicate_email").alias("reason")))
+            reasons.append(rows.join(store.read(name).select("email"), "email", "left_semi")
+                           .select("id", F.lit("duplicate_email").alias("reason")))
         for fk in fks:
             if fk.child != name:
                 continue
-            parent = _outcome_rows(spark, f"{root}/tables/{fk.parent}", fk.parent,
-                                   "accepted").select(F.col("id").alias("_pid"))
+            parent = (_outcome_rows(spark, f"{root}/tables/{fk.parent}", fk.parent, "accepted")
+                      .unionByName(store.read(fk.parent)).select(F.col("id").alias("_pid")))
             keys = rows.where(F.col(fk.column).isNotNull()).select(
                 F.col(fk.column).alias("_pid")).distinct()
             missing = keys.join(parent, "_pid", "left_anti")
@@ -371,8 +391,10 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
         table_path = f"{root}/tables/{name}"
         loaded = _outcome_rows(spark, table_path, name, "accepted")
         accepted = f"{table_path}/{OUTCOME}=accepted"
-        store.register(name, accepted if path_exists(spark, accepted) else None,
-                       loaded.agg(F.max("id")).first()[0])
+        if name not in store.entries():
+            store.register(name, None)
+        if path_exists(spark, accepted) and accepted not in store.locations(name):
+            store.add_location(name, accepted, loaded.agg(F.max("id")).first()[0])
         staged = spark.read.parquet(f"{root}/staged/{name}")
         quarantined = _outcome_rows(spark, table_path, name, "quarantined", with_reason=True)
         stats.append(raw[name].agg(F.count("*").alias("rows_read")).select(
@@ -385,8 +407,12 @@ def ingest_tables(spark: SparkSession, source, store_root: str | None = None) ->
 
 
 def quarantine(spark: SparkSession, store_root: str) -> DataFrame:
-    """Rejected rows of an ingest run: table_name, id and reasons."""
-    return reduce(DataFrame.unionByName, [
-        _outcome_rows(spark, f"{store_root.rstrip('/')}/tables/{name}", name, "quarantined",
-                      with_reason=True).select(F.lit(name).alias("table_name"), "id", "reason")
-        for name in FEED_TABLES])
+    """Rejected rows of all feeds of a store: table_name, id and reasons."""
+    feeds = list_dir(spark, f"{store_root.rstrip('/')}/feeds")
+    rejected = [spark.createDataFrame([], "table_name string, id long, reason string")]
+    for name in FEED_TABLES:
+        folders = [f for feed in feeds if path_exists(spark, f := f"{feed}/tables/{name}/{OUTCOME}=quarantined")]
+        if folders:
+            rejected.append(spark.read.schema("id long, reason string").parquet(*folders)
+                            .select(F.lit(name).alias("table_name"), "id", "reason"))
+    return reduce(DataFrame.unionByName, rejected)

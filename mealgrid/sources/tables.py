@@ -54,19 +54,24 @@ def stored_schema(spark: SparkSession, location: str, every_file: bool = False)
         spark.conf.set(NTZ, before)
 
 
-# What files of a table looked like when their schema was last read, and that schema.
-_SEEN: dict[str, tuple[tuple, T.StructType]] = {}
-
-
-def known_schema(spark: SparkSession, location: str) -> T.StructType:
-    """``stored_schema``, remembered while number, total size and time of the files stay the same."""
+def file_state(spark: SparkSession, location: str) -> tuple | None:
+    """Total size, number and time of the files at a location; None if there are none."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return stored_schema(spark, location)
+        return None
     total = fs.getContentSummary(path)
-    now = total.getLength(), total.getFileCount(), fs.getFileStatus(path).getModificationTime()
-    if location not in _SEEN or _SEEN[location][0] != now:
+    return total.getLength(), total.getFileCount(), fs.getFileStatus(path).getModificationTime()
+
+
+# The state of a table's files when their schema was last read, and that schema.
+_SEEN: dict[str, tuple[tuple, T.StructType]] = {}
+
+
+def known_schema(spark: SparkSession, location: str) -> T.StructType:
+    """``stored_schema``, remembered while the files stay the same."""
+    now = file_state(spark, location)
+    if now is None or location not in _SEEN or _SEEN[location][0] != now:
         _SEEN[location] = now, stored_schema(spark, location)
     return _SEEN[location][1]
 

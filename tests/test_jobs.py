@@ -193,6 +193,42 @@ def test_ingest_quarantines_and_cascades(spark):
     assert [r.id for r in loaded.users.collect()] == [1]
 
 
+def test_second_feed_adds_to_the_first(spark):
+    root = os.path.join(scratch(), "ingest")
+
+    def load(feed, **tables):
+        found = {r.table_name: (r.rows_read, r.rows_collapsed, r.rows_quarantined, r.rows_loaded)
+                 for r in maintenance.ingest_tables(spark, bundle(spark, **tables), root, feed).collect()}
+        stored = TableStore(spark, root).tables()
+        return found, sorted(r.id for r in stored.users.collect()), sorted(r.id for r in stored.orders.collect())
+
+    monday = dict(users=[dict(user(5), email="a@x")], delivery_orders=[{"id": 1, "user_id": 5}])
+    assert load("monday", **monday)[1:] == ([5], [1])
+    # User 5 and order 1 come again, user 2 takes a stored email, and order 4 belongs to that user.
+    tuesday = dict(users=[dict(user(5), email="a@x"), dict(user(2), email="a@x"), user(6)],
+                   delivery_orders=[{"id": 1, "user_id": 5}, {"id": 2, "user_id": 5}, {"id": 3, "user_id": 6}, {"id": 4, "user_id": 2}])
+    for _ in range(2):
+        counts, users, orders = load("tuesday", **tuesday)
+        assert counts["users"] == (3, 1, 1, 1) and counts["delivery_orders"] == (4, 1, 1, 2)
+        assert (users, orders) == ([5, 6], [1, 2, 3])
+    assert {(r.table_name, r.id) for r in maintenance.quarantine(spark, root).collect()} == {("users", 2), ("delivery_orders", 4)}
+    assert TableStore(spark, root).high_water_mark("users") == 6
+
+
+def test_folders_are_told_apart_by_their_files(spark, data_dir):
+    root = os.path.join(scratch(), "ingest")
+    folder = scratch()
+    for name in FEED_TABLES:
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    maintenance.ingest_tables(spark, folder, root)
+    couriers = TableStore(spark, root).read("couriers").count()
+    more = pq.read_table(os.path.join(folder, "couriers.parquet")).slice(0, 1)
+    pq.write_table(more.set_column(0, "id", pa.array([10 ** 9])), os.path.join(folder, "couriers.parquet"))
+    for _ in range(2):
+        maintenance.ingest_tables(spark, folder, root)
+        assert TableStore(spark, root).read("couriers").count() == couriers + 1
+
+
 def test_ingest_balances_on_dirty_tables(spark, data_dir):
     for r in maintenance.ingest_tables(spark, os.path.join(data_dir, "odd")).collect():
         assert r.rows_read == r.rows_loaded + r.rows_quarantined + r.rows_collapsed

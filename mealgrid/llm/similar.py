@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealgrid.operators.components import smallest_reachable
 from mealgrid.llm.measures import seen_again
 from mealgrid.llm.tables import read_table, stored
 from mealgrid.llm.words import LOWER_VALUES, Texts, hash_spans, texts, windows, words
+from mealgrid.operators.components import smallest_reachable
 
 SHINGLE = 5
 SIMILAR = (75, 100)
@@ -93,18 +93,18 @@ def prefixes(keys: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from different components in each list of rows with one hash, and how often they meet.
+    """Pairs from different neighbourhoods in each list of rows with one hash, and how often they meet.
 
-    Rows come sorted by hash and component; a list may span batches.
+    Rows come sorted by hash and neighbourhood; a list may span batches.
     """
-    names = ["hash", "component", "_id", "size"]
+    names = ["hash", "hood", "_id", "size"]
     rest = np.zeros((4, 0), np.int64)
 
     def met(rows):
-        hashes, component, ids, size = rows
+        hashes, hood, ids, size = rows
         n = len(ids)
         new_list = np.append(True, hashes[1:] != hashes[:-1])
-        new_part = new_list | np.append(True, component[1:] != component[:-1])
+        new_part = new_list | np.append(True, hood[1:] != hood[:-1])
         list_end = np.append(np.flatnonzero(new_list), n)[np.cumsum(new_list)]
         part_end = np.append(np.flatnonzero(new_part), n)[np.cumsum(new_part)]
         stops = np.cumsum(list_end - part_end)
@@ -143,14 +143,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def remaining_links(docs: DataFrame, components: DataFrame) -> DataFrame:
-    """All links between documents of different components: a and b.
+def remaining_links(docs: DataFrame, hoods: DataFrame) -> DataFrame:
+    """All links between documents of different neighbourhoods: a and b.
 
-    ``docs`` has _id and text, ``components`` _id and component.  Linked sets share one of their
+    ``docs`` has _id and text, ``hoods`` _id and hood.  Linked sets share one of their
     ``prefixes``, so only documents that meet there are compared.  What lies behind the
     prefixes bounds the intersection, so most pairs that meet by chance need no comparison.
     """
-    common = common_shingles(docs, components.count())
+    common = common_shingles(docs, hoods.count())
 
     def first_shingles(batches):
         for batch in batches:
@@ -164,8 +164,8 @@ def remaining_links(docs: DataFrame, components: DataFrame) -> DataFrame:
     held = docs.where(F.col("_id").isNotNull()).mapInArrow(first_shingles, "_id long, hash long, size long")
     shared = stored(held.withColumn("_n", F.count("*").over(Window.partitionBy("hash"))).where(F.col("_n") > 1).drop("_n"),
                     "shared-shingles")
-    lists = shared.join(components, "_id").select("hash", "component", "_id", "size").repartition("hash")
-    met = (lists.sortWithinPartitions("hash", "component").mapInArrow(_pairs, "a long, b long, sizes long, larger long, shared long")
+    lists = shared.join(hoods, "_id").select("hash", "hood", "_id", "size").repartition("hash")
+    met = (lists.sortWithinPartitions("hash", "hood").mapInArrow(_pairs, "a long, b long, sizes long, larger long, shared long")
            .groupBy("a", "b", "sizes", "larger").agg(F.sum("shared").alias("shared")))
     most = F.col("shared") + F.ceil(SIMILAR[0] * F.col("larger") / SIMILAR[1]) - 1
     pairs = stored(met.where((SIMILAR[0] + SIMILAR[1]) * most >= SIMILAR[0] * F.col("sizes")).select("a", "b").distinct(), "pairs")
@@ -252,7 +252,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
        first holder of these hashes puts two sets into one neighbourhood, where most links lie.
     3. Each neighbourhood is searched exactly.  One above ``BLOCK_SHINGLES`` shingles is cut into blocks,
        and every two blocks are searched together in a task of their own.
-    4. ``remaining_links`` finds every link between the groups made so far, so none is lost.
+    4. ``remaining_links`` finds every link between different neighbourhoods, so none is lost.
 
     Upper and lower case of A-Z are equal; a text with fewer words than a shingle is one
     shingle; null, empty and blank texts have none and link with nothing.  Rows with equal ids are
@@ -282,10 +282,11 @@ def link_similar(docs: DataFrame) -> DataFrame:
         "_id", "keys", "component", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"))
     links = paired.groupBy("component", "_low", "_high").applyInPandas(_links, "a long, b long")
     groups = smallest_reachable(links)
-    components = stored(unique.join(groups, F.col("_id") == F.col("node"), "left").select(
-        "_id", F.coalesce("component", "_id").alias("component")).distinct(), "components")
+    # Within a neighbourhood all links are known, so even a large group of copies makes no more pairs.
+    areas = stored(unique.join(members, F.col("_id") == F.col("node"), "left").select(
+        "_id", F.coalesce("component", "_id").alias("hood")).distinct(), "neighbourhoods")
     joined = smallest_reachable(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                .unionByName(remaining_links(docs, components)))
+                                .unionByName(remaining_links(docs, areas)))
     found = unique.join(joined, F.col("_id") == F.col("node"), "left").select(
         "set", "n_shingles", F.coalesce("component", "_id").alias("component_id"))
     return (sketches.join(found, ["set", "n_shingles"], "left")

@@ -15,6 +15,8 @@ from mealgrid.llm.tables import read_table, stored
 EDGES = "a long, b long, near float"
 DEGREE = 32
 BUCKET = 1000
+# Searches also start from this many nodes anywhere, as no links may lead away from a query's own.
+ENTRIES = 32
 
 
 def _matrix(codes: pa.Array) -> np.ndarray:
@@ -114,29 +116,35 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["query", "node", "near"])
 
 
-def greedy_search(graph: DataFrame, points: DataFrame, queries: DataFrame, beam: int = 160, step: int = 40,
-                  rounds: int = 8) -> DataFrame:
-    """Walk the graph from each query's node to the nearest ones: query, node, near.
+def greedy_search(graph: DataFrame, points: DataFrame, queries: DataFrame, beam: int = 400, step: int = 80,
+                  entries: int = ENTRIES) -> DataFrame:
+    """Walk the graph from each query's node, and from ``entries`` others, to the nearest ones: query, node, near.
 
     ``queries`` has query and node.  Every round follows the links of the ``step`` nearest nodes not yet
     followed among the ``beam`` nearest seen, for all queries at once, until none is left.
     """
     asked = queries.join(points, F.col("node") == F.col("id")).select("query", F.col("code").alias("asked"))
     links = graph.select(F.col("a").alias("node"), "b")
-    seen = stored(queries.select("query", "node", F.lit(1.0).cast("float").alias("near"), F.lit(False).alias("followed")), "seen")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(points.withColumnRenamed("id", "node"), "node").join(asked, "query")
+                .select("query", "node", "asked", "code").mapInArrow(_compared, "query long, node long, near float")
+                .withColumn("followed", F.lit(False)))
+
+    anywhere = [r.id for r in points.select("id").orderBy(F.xxhash64("id"), "id").limit(entries).collect()]
+    starts = F.array_distinct(F.concat(F.array("node"), F.array(*[F.lit(i) for i in anywhere]).cast("array<bigint>")))
+    seen = stored(compared(queries.select("query", F.explode(starts).alias("node"))), "seen")
     order = Window.partitionBy("query").orderBy(F.desc("near"), "node")
-    for _ in range(rounds):
+    while True:
         ranked = seen.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= beam).drop("_r")
         turn = F.row_number().over(Window.partitionBy("query", "followed").orderBy(F.desc("near"), "node"))
         now = stored(ranked.withColumn("_now", ~F.col("followed") & (turn <= step)), "turn")
         if now.where("_now").isEmpty():
             break
         new = (now.where("_now").select("query", "node").join(links, "node").select("query", F.col("b").alias("node")).distinct()
-               .join(seen.select("query", "node"), ["query", "node"], "left_anti")
-               .join(points.withColumnRenamed("id", "node"), "node").join(asked, "query")
-               .select("query", "node", "asked", "code").mapInArrow(_compared, "query long, node long, near float"))
+               .join(seen.select("query", "node"), ["query", "node"], "left_anti"))
         seen = stored(now.select("query", "node", "near", (F.col("followed") | F.col("_now")).alias("followed"))
-                      .unionByName(new.withColumn("followed", F.lit(False))), "seen")
+                      .unionByName(compared(new)), "seen")
     return seen.select("query", "node", "near")
 
 
@@ -157,19 +165,22 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     table costs no more than others.  The nearest nodes found are compared again exactly.
 
     Ties go to the smaller id.  Vectors that are null, empty or zero, or hold null or non-finite
-    components, and rows with a null id take no part; a query has fewer rows if there are
+    components, and rows with a null id take no part, nor do vectors whose length isn't the commonest (of
+    equally common ones the smallest); a query has fewer rows if there are
     fewer candidates; an empty table gives an empty one; other columns are ignored.
     """
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     valid = vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", fine) & F.exists("embedding", lambda x: x != 0)).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", lambda x: x + F.lit(0).cast("float")).alias("vector"))
+    length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    valid = valid.where(F.size("vector") == (length.n if length else 0))
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     nodes = stored(valid.withColumn("_r", rank).where(F.col("_r") <= k + 1).groupBy("vector")
                    .agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).withColumn("id", F.get("ids", F.lit(0))), "vectors")
     points = stored(nodes.select("id", "vector").mapInArrow(_coded, "id long, code binary"), "vector-codes")
     queries = stored(valid.where(is_query).join(nodes.select("vector", "id"), "vector").select(
         F.col("vec_id").alias("query"), F.col("id").alias("node"), F.col("vector").alias("asked")), "queries")
-    found = greedy_search(neighbour_graph(points), points, queries.select("query", "node"))
+    found = greedy_search(neighbour_graph(points), points, queries.select("query", "node"), entries=max(ENTRIES, k + 1))
     close = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("near"), "node"))
     pairs = (found.withColumn("_r", close).where(F.col("_r") <= 4 * k + 1).join(nodes.withColumnRenamed("id", "node"), "node")
              .join(queries.select("query", "asked"), "query").select("query", "ids", "asked", "vector"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm.measures import measure
-from mealgrid.llm.tables import read_table, stored
+from mealgrid.llm.tables import read_table, sampled, stored
 from mealgrid.llm.words import texts
 
 FEATURES = ("symbols", "capitals", "marks", "echoes", "repeats", "repeated_lines", "sameness", "length", "word_length")
@@ -109,8 +109,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str] | None =
     """Score every document's quality from 0 to 1.
 
     ``trusted`` holds the doc_id of documents known to be good; no bad ones are needed.  The
-    model is fitted on at most ``sample`` trusted and ``sample`` unlabelled documents, those
-    with the smallest hashes of their ids, and then scores every whole text.  ``usable``
+    model is fitted on about ``sample`` trusted and ``sample`` unlabelled documents at most, chosen by
+    hashes of their ids, and then scores every whole text.  ``usable``
     may keep rows out of the fit.  ``keep`` names the columns to return, by default all.
 
     Null and empty texts are scored like any other, as texts without words.  Without trusted
@@ -127,7 +127,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, keep: list[str] | None =
     ids = trusted.select(F.col("doc_id").alias("_id")).distinct()
 
     def first(df: DataFrame) -> np.ndarray:
-        picked = df.orderBy(F.xxhash64("_id"), "_id").limit(sample).select("_features").collect()
+        picked = sampled(df, "_id", sample).select("_features").collect()
         return np.array([r[0] for r in picked], float).reshape(-1, len(FEATURES))
 
     model = fit(first(pool.join(ids, "_id", "left_semi")), first(pool))

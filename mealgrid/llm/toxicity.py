@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm.quality import in_fold
-from mealgrid.llm.tables import read_table
-from mealgrid.llm.words import Texts, texts, words
+from mealgrid.llm.tables import read_table, sampled
+from mealgrid.llm.words import BYTE_VALUES, Texts, hash_spans, mixed, texts, words
 
 WINDOW = 14
 ORDINARY_BYTES = 16384
+# The ordinary dictionary is trained on about this many windows at most, evenly spread over the sample.
+PIECES = 50_000
 THRESHOLD = 0.3
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -71,21 +73,45 @@ def window_gains(part: Texts, compressors: list[zstd.ZstdCompressor]) -> np.ndar
     return np.hstack([best / 10, (best / 10) ** 2, share, np.log1p(count)[:, None] / 10, np.ones((n, 1))])
 
 
-def _segments(sample: list[str]) -> Counter:
-    """How many different pairs of neighbouring words begin their second word with a segment.
+def _contexts(sample: list[str], among: set[str] | None = None) -> tuple[Counter, int]:
+    """For each word after how many different ones it occurs, and the sum of that.
 
     Counting pairs rather than places keeps passages that were copied often from standing out.
+    ``among`` limits the words, but not the sum, to those that begin with one of its segments.
     """
-    seen, counts = set(), Counter()
-    for text in sample:
-        before = ""
-        for word in text.lower().split():
-            if (before, word) not in seen:
-                seen.add((before, word))
-                spaced = f" {word} "
-                counts.update(spaced[:n] for n in SEGMENT if n <= len(spaced))
-                counts[""] += 1
-            before = word
+    spelled, pairs = {}, [[] for _ in range(16)]
+    for part in texts(pa.array(sample, pa.string())):
+        found, data = words(part), LOWER[part.data]
+        hashes = hash_spans(BYTE_VALUES[data], found.starts, found.ends)
+        before = np.append(np.uint64(0), hashes)[:-1]
+        before[found.bounds[:-1][np.diff(found.bounds) > 0]] = 0
+        different, first = np.unique(hashes, return_index=True)
+        for h, i in zip(different.tolist(), first):
+            word = data[found.starts[i]:found.ends[i]].tobytes().decode()
+            if h not in spelled and (among is None or f" {word} "[:SEGMENT[0]] in among):
+                spelled[h] = word
+        key, first = np.unique(mixed(before) + hashes, return_index=True)
+        both = np.stack([key, hashes[first]])
+        # Equal words fall into the same of several shares, each small enough to sort.
+        for share, rows in enumerate(pairs):
+            rows.append(both[:, both[1] % np.uint64(len(pairs)) == share])
+    counts, total = Counter(), 0
+    for rows in pairs:
+        key, following = np.concatenate([np.zeros((2, 0), np.uint64), *rows], axis=1)
+        word, n = np.unique(following[np.unique(key, return_index=True)[1]], return_counts=True)
+        counts.update({spelled[w]: k for w, k in zip(word.tolist(), n.tolist()) if w in spelled})
+        total += int(n.sum())
+    return counts, total
+
+
+def _segments(contexts: Counter, among: set[str] | None = None) -> Counter:
+    """The contexts of all words that begin with a segment, for each segment (``among`` some)."""
+    counts = Counter()
+    for word, n in contexts.items():
+        spaced = f" {word} "
+        for size in SEGMENT:
+            if size <= len(spaced) and (among is None or spaced[:size] in among):
+                counts[spaced[:size]] += n
     return counts
 
 
@@ -95,14 +121,17 @@ def toxic_dictionary(toxic: list[str], ordinary: list[str], least: float = 8.0)
     ``least`` is how many standard errors the two shares must lie apart.  A beginning gives
     way to a longer one that has most of its occurrences.
     """
-    a, b = _segments(toxic), _segments(ordinary)
-    n, m = max(a[""], 1), max(b[""], 1)
+    toxic_words, n = _contexts(toxic)
+    a = Counter({s: k for s, k in _segments(toxic_words).items() if k >= 5})
+    ordinary_words, m = _contexts(ordinary, set(a))
+    n, m = max(n, 1), max(m, 1)
+    b = _segments(ordinary_words, set(a))
 
     def apart(s: str) -> float:
         both = (a[s] + b[s] + 1) / (n + m)
         return (a[s] / n - b[s] / m) / np.sqrt(both * (1 / n + 1 / m))
 
-    clear = {s for s in a if s and a[s] >= 5 and apart(s) > least}
+    clear = {s for s in a if apart(s) > least}
     longer = Counter()
     for s in clear:
         longer[s[:-1]] = max(longer[s[:-1]], a[s])
@@ -113,13 +142,12 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     """Train both dictionaries and calibrate the score by logistic regression."""
     if not toxic or not ordinary:
         return Model(b" " * 8, b" " * 8, np.append(np.zeros(14), -3.0))
-    pieces = []
+    every, pieces = 1 + sum(map(len, ordinary)) // (PIECES * WINDOW * 6), []
     for part in texts(pa.array(ordinary)):
         data, starts, ends, _ = _windows(part)
-        raw = data.tobytes()
-        pieces += [raw[i:j] for i, j in zip(starts, ends)]
+        pieces += [data[i:j].tobytes() for i, j in zip(starts[::every], ends[::every])]
     try:
-        common = zstd.train_dictionary(ORDINARY_BYTES, pieces[:50_000]).as_bytes()
+        common = zstd.train_dictionary(ORDINARY_BYTES, pieces).as_bytes()
     except zstd.ZstdError:  # too little text to train on
         common = b" ".join(pieces)[:ORDINARY_BYTES]
     common = common or b" " * 8
@@ -139,12 +167,12 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, sample: int = 8_000,
-                   longest: int = 100_000) -> DataFrame:
+                   longest: int = 100_000, sample_bytes: int = 32_000_000) -> DataFrame:
     """Score every document's toxicity from 0 to 1.
 
     ``labels`` has doc_id and toxic (0 or 1) of the documents to learn from.  Dictionaries and
-    calibration are fitted on at most ``sample`` labelled documents of up to ``longest``
-    characters, those with the smallest hashes of their ids; then every window of every
+    calibration are fitted on about ``sample`` labelled documents at most, with about ``sample_bytes`` of text
+    in all and up to ``longest`` characters each, chosen by hashes of their ids; then every window of every
     whole text is compressed with both dictionaries.  ``keep`` names the columns to
     return, by default all.
 
@@ -153,9 +181,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     nothing; repeated rows score alike; a column named score is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "score"]
-    known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_id"), "toxic")
-    picked = (docs.where(F.length("text") <= longest).select(F.col("doc_id").alias("_id"), "text").join(known, "_id")
-              .orderBy(F.xxhash64("_id"), "_id").limit(sample).select("text", "toxic").collect())
+    known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.max("toxic").alias("toxic")))
+    # The sample is small however many labels there are, so no text is shuffled to find its own.
+    found = (docs.where(F.length("text") <= longest).select(F.col("doc_id").alias("_id"), "text")
+             .join(F.broadcast(sampled(known, "_id", sample)), "_id").dropDuplicates(["_id"]))
+    size, rows = found.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    picked = sampled(found, "_id", max(1, rows * sample_bytes // max(size or 0, sample_bytes))).select("text", "toxic").collect()
     model = fit([r.text for r in picked if r.toxic], [r.text for r in picked if not r.toxic])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

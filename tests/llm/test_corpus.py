@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealgrid.llm import credentials, line_rules, mixing, neighbours, pieces, quality, repeats, sharding, similar, toxicity
+from mealgrid.llm import credentials, line_rules, mixing, neighbours, pieces, quality, repeats, sharding, similar, tables, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string, score string"
@@ -183,3 +183,30 @@ def test_classifiers_on_held_out_labels(spark, data_dir):
     for scored, label, least in ((quality.score_documents, "quality", 0.97), (toxicity.score_documents, "toxic", 0.93)):
         held = scored(spark, folder).where("held_out").join(labels, "doc_id")
         assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+
+
+def test_toxic_documents_are_found(spark, data_dir):
+    """Calling nothing toxic would be right for most documents, so look at the toxic ones."""
+    folder = os.path.join(data_dir, "sf0.1")
+    held = toxicity.score_documents(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    rows = [(r.predicted, r.toxic) for r in held.select("predicted", "toxic").collect()]
+    found = rows.count((1, 1))
+    assert found >= 0.6 * sum(t for _, t in rows) and found >= 0.7 * sum(p for p, _ in rows)
+
+
+def test_sample_does_not_grow_with_partitions(spark):
+    for parts in (2, 40):
+        df = spark.range(0, 20_000, 1, parts)
+        assert 800 < tables.sampled(df, "id", 1000).count() < 1200
+    assert tables.sampled(df, "id", 20_000).count() == 20_000
+
+
+def test_far_vectors_get_all_their_neighbours(spark):
+    """Two vectors far from all others form an island of the graph; vectors of other lengths don't count."""
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=(3000, 16)) + 8
+    far = -near[:2] - 3
+    data = [(i + 1, v.tolist()) for i, v in enumerate(near)] + [(0, far[0].tolist()), (5000, far[1].tolist()), (5001, [1.0] * 15)]
+    got = neighbours.nearest(spark.createDataFrame(data, "vec_id long, embedding array<float>"), F.col("vec_id").isin(0, 7, 5001)).collect()
+    assert sorted((r.query_id, r.rank) for r in got) == [(q, k) for q in (0, 7) for k in range(1, 6)]
+    assert next(r.vec_id for r in got if (r.query_id, r.rank) == (0, 1)) == 5000

@@ -216,3 +216,38 @@ UNION ALL
 SELECT 'foreign_card', o.id, o.payment_id FROM delivery_orders o JOIN payments p ON p.id = o.payment_id
 JOIN user_cards c ON c.id = p.card_id WHERE c.user_id <> o.user_id
 """
+
+
+def courier_shifts(spark: SparkSession, source, break_hours: int = 4) -> DataFrame:
+    """Working shifts of couriers, told from the times of their orders.
+
+    A break of more than ``break_hours`` between two orders ends a shift.  One row per shift, with the time of
+    its first and last order, the number of orders, and the longest wait between two of them in
+    minutes.  Orders without courier or time are left out; late ones count at their own time.
+    """
+    t = Tables.of(spark, source)
+    moments = (t.orders.where(F.col("courier_id").isNotNull() & F.col("timestamp").isNotNull())
+               .groupBy("courier_id", "timestamp").agg(F.count("*").alias("n")))
+    order = Window.partitionBy("courier_id").orderBy("timestamp")
+    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
+    waited = moments.withColumn("_wait", micros - F.lag(micros).over(order))
+    starts = F.col("_wait").isNull() | (F.col("_wait") > break_hours * 3_600_000_000)
+    return (waited.withColumn("_wait", F.when(~starts, F.col("_wait"))).withColumn("_shift", F.sum(F.col("_wait").isNull().cast("int")).over(order))
+            .groupBy("courier_id", "_shift")
+            .agg(F.min("timestamp").alias("shift_start"), F.max("timestamp").alias("shift_end"), F.sum("n").alias("orders"),
+                 (F.coalesce(F.max("_wait"), F.lit(0)) / 60_000_000).alias("longest_wait_minutes"))
+            .drop("_shift"))
+
+
+COURIER_SHIFTS_SQL = """
+WITH timed AS (
+  SELECT courier_id, timestamp, LAG(timestamp) OVER (PARTITION BY courier_id ORDER BY timestamp) AS before
+  FROM delivery_orders WHERE courier_id IS NOT NULL AND timestamp IS NOT NULL),
+marked AS (
+  SELECT *, SUM(CASE WHEN before IS NULL OR timestamp > before + INTERVAL 4 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY courier_id ORDER BY timestamp) AS shift FROM timed)
+SELECT courier_id, MIN(timestamp) AS shift_start, MAX(timestamp) AS shift_end, COUNT(*) AS orders,
+       COALESCE(MAX(CASE WHEN timestamp <= before + INTERVAL 4 HOUR
+                    THEN (EPOCH_US(timestamp) - EPOCH_US(before)) / 60000000.0 END), 0.0) AS longest_wait_minutes
+FROM marked GROUP BY courier_id, shift
+"""

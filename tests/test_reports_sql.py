@@ -43,6 +43,7 @@ REPORTS = [
     (C.delivery_address_matches, C.DELIVERY_ADDRESS_MATCHES_SQL, None),
     (C.customer_retention, C.CUSTOMER_RETENTION_SQL, None),
     (O.reconcile_payments, O.RECONCILE_PAYMENTS_SQL, None),
+    (O.courier_shifts, O.COURIER_SHIFTS_SQL, None),
     (R.dishes_bought_together, R.DISHES_BOUGHT_TOGETHER_SQL, None),
 ]
 

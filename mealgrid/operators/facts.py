@@ -48,11 +48,13 @@ def build_order_facts(spark: SparkSession, source, root: str | None = None, mont
     if months is not None:
         t = t.replace(delivery_orders=t.orders.where(month.isin(months)))
     facts = order_facts(t).withColumn("month", month)
-    old = spark.read.parquet(root).select("month").distinct() if path_exists(spark, root) else None
-    if old is not None:
+    if path_exists(spark, root):
         # A row without id takes the place of a month that was written before and has no orders now.
-        gone = (old if months is None else old.where(F.col("month").isin(months))).join(t.orders.select(month.alias("month")).distinct(), "month", "left_anti")
-        facts = facts.unionByName(gone.select(F.col("month").cast("string")), allowMissingColumns=True)
+        old = spark.read.schema("id long, month string").parquet(root).select("month").distinct()
+        if months is not None:
+            old = old.where(F.col("month").isin(months))
+        gone = old.join(t.orders.select(month.alias("month")).distinct(), "month", "left_anti")
+        facts = facts.unionByName(gone, allowMissingColumns=True)
     (facts.hint("rebalance", "month").write.partitionBy("month").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(root))
     return spark.read.schema(facts.schema).parquet(root).where(F.col("id").isNotNull()).drop("month")

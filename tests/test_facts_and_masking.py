@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mealgrid.operators.facts import BUILD_ORDER_FACTS_SQL, build_order_facts
 from mealgrid.operators.masking import PERSONAL, publish_masked_tables, token
 from mealgrid.session import new_run_dir
+from mealgrid.sources.store import list_dir
 from mealgrid.sources.tables import Tables
 from tests.test_edge_cases import TS, bundle, dish
 from tests.util import assert_same, duck, rows_of_duck, rows_of_spark
@@ -40,6 +41,11 @@ def test_a_run_replaces_its_own_months(spark):
     # The order of May moves to June, which leaves May without any.
     assert build([(1, june, "c"), (2, june, "c")], ["2024-05", "2024-06"]) == [(1, "c", 100), (2, "c", 0), (3, "a", 0)]
     assert build([(1, june, "d")]) == [(1, "d", 100)]
+    # Without undated orders all months look like dates.
+    root = new_run_dir(spark, "facts-test")
+    assert build([(1, may, "a"), (2, june, "a")]) == [(1, "a", 100), (2, "a", 0)]
+    assert build([(1, june, "b"), (2, june, "b")]) == [(1, "b", 100), (2, "b", 0)]
+    assert sorted(p.rsplit("/", 1)[1] for p in list_dir(spark, root) if "month=" in p) == ["month=2024-05", "month=2024-06"]
 
 
 def test_tokens_are_keyed_hashes(spark):

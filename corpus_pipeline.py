@@ -22,6 +22,9 @@ from mealgrid.llm.similar import link_similar
 from mealgrid.llm.tables import discard, read_table, stored, written
 
 
+# Python workers get rows in batches; by number alone, a batch of long texts could fill an executor.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _leftovers: list[str] = []
 
 
@@ -29,6 +32,7 @@ def stage(work: Callable) -> Callable:
     """Delete what the stage before left behind, unless ``docs`` is still read from it."""
     @wraps(work)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set(*BATCH_BYTES)
         used = docs.inputFiles()
         if not any(path in file for path in _leftovers for file in used):
             discard(spark, _leftovers)

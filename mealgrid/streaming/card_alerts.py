@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealgrid.schema import SCHEMAS
 from mealgrid.session import new_run_dir
+from mealgrid.sources.tables import arriving
 
-PAYMENT_FILES = "payments*.parquet"
 SEEN = "payment_id long, card_id long, paid_at timestamp_ntz, batch long, period long"
 ALERTS = "payment_id long, card_id long, paid_at timestamp_ntz, recent_payments long"
 
@@ -61,9 +60,7 @@ def _write_alerts(target: str, payments: int, hours: int):
 def start_card_alerts(spark: SparkSession, landing: str, target: str, checkpoint: str, payments: int = 3, hours: int = 72,
                       files_per_trigger: int = 100):
     """Start the alert stream; it processes what has arrived and then stops."""
-    arriving = (spark.readStream.schema(SCHEMAS["payments"]).option("pathGlobFilter", PAYMENT_FILES)
-                .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-    return (arriving.writeStream.foreachBatch(_write_alerts(target, payments, hours))
+    return (arriving(spark, landing, "payments", files_per_trigger).writeStream.foreachBatch(_write_alerts(target, payments, hours))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

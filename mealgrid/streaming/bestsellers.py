@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealgrid.schema import SCHEMAS
 from mealgrid.session import new_run_dir
-from mealgrid.sources.tables import Tables
-from mealgrid.streaming.monthly_counts import ORDER_FILES
-from mealgrid.streaming.order_lines import LINE_FILES, ROCKSDB_STATE_STORE, STATE_STORE_CONF
+from mealgrid.sources.tables import Tables, arriving
+from mealgrid.streaming.order_lines import ROCKSDB_STATE_STORE, STATE_STORE_CONF
 
 UNITS = "day date, dish_id long, units long"
 
@@ -30,12 +28,9 @@ def _write_units(target: str):
 
 def start_bestsellers(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int = 100):
     """Start counting units sold per day and dish; the query processes what has arrived and then stops."""
-    def arriving(table: str, files: str) -> DataFrame:
-        return (spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", files)
-                .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-    orders = (arriving("delivery_orders", ORDER_FILES).where(F.col("timestamp").isNotNull())
+    orders = (arriving(spark, landing, "delivery_orders", files_per_trigger).where(F.col("timestamp").isNotNull())
               .select(F.col("id").alias("order_id"), F.to_date("timestamp").alias("day")))
-    lines = (arriving("orders_composition", LINE_FILES).where(F.col("dish_id").isNotNull())
+    lines = (arriving(spark, landing, "orders_composition", files_per_trigger).where(F.col("dish_id").isNotNull())
              .select("id", "order_id", "dish_id").dropDuplicates(["id"]))
     previous = spark.conf.get(STATE_STORE_CONF)
     spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)

@@ -7,11 +7,12 @@ import pytest
 
 from mealgrid.schema import FEED_TABLES
 from mealgrid.sources.tables import Tables
-from mealgrid.streaming import card_alerts
+from mealgrid.streaming import bestsellers, card_alerts
 from tests.util import assert_same, duck, rows_of_duck, rows_of_spark
 
 STREAMS = [
     (card_alerts.stream_card_alerts, card_alerts.STREAM_CARD_ALERTS_SQL),
+    (bestsellers.stream_daily_bestsellers, bestsellers.STREAM_DAILY_BESTSELLERS_SQL),
 ]
 
 

@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators.common import month_start
-from mealgrid.schema import SCHEMAS
 from mealgrid.session import new_run_dir
-
-ORDER_FILES = "delivery_orders*.parquet"
+from mealgrid.sources.tables import arriving
 
 
 def _write_partial_counts(target: str):
@@ -31,10 +29,7 @@ def _write_partial_counts(target: str):
 
 def start_monthly_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          files_per_trigger: int = 100):
-    orders = (spark.readStream.schema(SCHEMAS["delivery_orders"])
-              .option("pathGlobFilter", ORDER_FILES)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing))
+    orders = arriving(spark, landing, "delivery_orders", files_per_trigger)
     return (orders.writeStream.foreachBatch(_write_partial_counts(target))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

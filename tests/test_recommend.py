@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from mealgrid.plans.recommend import basket_pairs, recommend_dishes
+from mealgrid.plans.recommend import basket_pairs, recommend_dishes, most_voted
 from mealgrid.sources.tables import Tables
 from tests.test_edge_cases import TS, bundle, dish, user
 
@@ -73,3 +73,20 @@ def test_pairs_of_large_baskets(spark):
     pairs = basket_pairs(spark.createDataFrame(items, "basket long, item long"), "basket", "item", block=8)
     got = {(r.a, r.b): r.n for r in pairs.groupBy("a", "b").agg(F.count("*").alias("n")).collect()}
     assert got == Counter((i * 3, j * 3) for n in sizes.values() for j in range(n) for i in range(j))
+
+
+def test_votes_are_counted_without_a_shuffle(spark):
+    rng = random.Random(3)
+    chances = {(d, t): rng.random() for d in range(20) for t in rng.sample(range(40), 6)}
+    baskets = {u: {d: rng.randint(1, 5) for d in rng.sample(range(25), u % 6)} for u in range(60)}
+    model = spark.createDataFrame([(d, t, c) for (d, t), c in chances.items()], "dish_id long, then long, chance double")
+    frame = spark.createDataFrame([(u, list(b), list(b.values())) for u, b in baskets.items()],
+                                  "user_id long, dishes array<long>, lines array<long>")
+    got = most_voted(frame, model, 4, users_at_once=7)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    for user, best in got.collect():
+        votes = {}
+        for (d, t), c in chances.items():
+            if d in baskets[user]:
+                votes[t] = votes.get(t, 0) + baskets[user][d] * c
+        assert best == sorted(votes, key=lambda t: -votes[t])[:4]

@@ -37,10 +37,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and Spark knows
-    the table's true size when it chooses join strategies.
+    the table's true size when it chooses join strategies.  Such tables often hold whole
+    texts, which take a third less disk with zstd than with Spark's default.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,11 +2,12 @@
 
 import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline as pipeline
-from mealgrid.llm.tables import written
+from mealgrid.llm.tables import stored, written
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, spans string"
 
@@ -65,3 +66,12 @@ def test_no_documents(spark, tmp_path):
     for name, work in pipeline.STAGES[:4]:
         docs = work(spark, docs, str(tmp_path))
         assert docs.count() == 0, name
+
+
+def test_intermediate_texts_take_less_disk(spark, tmp_path):
+    docs = spark.createDataFrame(documents(), SCHEMA).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/plain")
+    kept = stored(docs, "texts")
+    size = lambda df: sum(os.path.getsize(urlparse(f).path) for f in df.inputFiles())
+    assert size(kept) < 0.8 * size(spark.read.parquet(f"{tmp_path}/plain"))
+    assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)

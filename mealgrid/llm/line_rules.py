@@ -18,6 +18,7 @@ SCHEMA = ", ".join(f"{c} long" for c in COUNTS) + ", lines array<long>, line_wor
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+LOOKUP_LINES = 1_000_000
 
 
 def _line_table(part: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray], np.ndarray]:
@@ -50,6 +51,25 @@ def _mark(lines: str):
     return F.aggregate(F.array_distinct(lines), F.lit(0).cast("long"), lambda mark, line: mark.bitwiseXOR(F.xxhash64(line)))
 
 
+def _looked_up(common: DataFrame):
+    """Words and numbers of a document's lines that are in ``common`` for its host, found without moving the document."""
+    known = common.select(F.xxhash64("_common_host", "_common").alias("key")).toArrow()["key"].to_numpy()
+
+    @F.arrow_udf("_taken long, common_lines array<long>")
+    def taken(keys: pa.Array, words: pa.Array, ids: pa.Array) -> pa.Array:
+        bounds = keys.offsets.to_numpy() - keys.offsets[0].as_py()
+        listed = np.isin(keys.flatten().to_numpy(), known)
+        n_words = np.append(0, np.cumsum(np.where(listed, words.flatten().to_numpy(), 0)))[bounds]
+        ends = np.append(0, np.cumsum(listed))[bounds]
+        numbers = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids.flatten().filter(pa.array(listed)),
+                                           mask=pa.array(np.diff(ends) == 0))
+        return pa.StructArray.from_arrays([pa.array(np.diff(n_words)), numbers], ["_taken", "common_lines"])
+
+    # Spark would run a deterministic function again, in a second worker, for each filter on its result.
+    once = taken.asNondeterministic()
+    return once(F.transform("lines", lambda line: F.xxhash64("_host", line)), "line_words", "line_ids")
+
+
 def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = None, max_documents: int = 20,
                min_left: float = 0.5) -> DataFrame:
     """Judge documents after taking out lines that many documents of their host share.
@@ -87,14 +107,18 @@ def line_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = N
     common = stored(found.select("_host", F.col("_line.lines").alias("line"), "_page").distinct().groupBy("_host", "line").count()
                     .where(F.col("count") > max_documents)
                     .select(F.col("_host").alias("_common_host"), F.col("line").alias("_common")), "common-lines")
-    taken = stored(found.join(common, (F.col("_line.lines") == F.col("_common")) & F.col("_host").eqNullSafe(F.col("_common_host")))
-                   .groupBy("_row").agg(F.sum("_line.line_words").alias("_taken"),
-                                        F.collect_list("_line.line_ids").alias("common_lines")), "lines-taken")
+    # A join would shuffle whole texts; that is left to tables with more common lines than a task can hold.
+    if common.count() <= LOOKUP_LINES:
+        judged = profiles.withColumn("_own", _looked_up(common)).select("*", "_own.*")
+    else:
+        taken = stored(found.join(common, (F.col("_line.lines") == F.col("_common")) & F.col("_host").eqNullSafe(F.col("_common_host")))
+                       .groupBy("_row").agg(F.sum("_line.line_words").alias("_taken"),
+                                            F.collect_list("_line.line_ids").alias("common_lines")), "lines-taken")
+        judged = profiles.join(taken, "_row", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce(F.col("_taken"), F.lit(0))
-    return (profiles.join(taken, "_row", "left")
-            .select("_doc.*", *COUNTS, "common_lines", failed.alias("base_failed"),
-                    (~failed & (left >= min_left * F.col("n_words"))).alias("kept")))
+    return judged.select("_doc.*", *COUNTS, "common_lines", failed.alias("base_failed"),
+                         (~failed & (left >= min_left * F.col("n_words"))).alias("kept"))
 
 
 def without_lines(text: str = "text", numbers: str = "common_lines"):

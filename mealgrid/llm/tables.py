@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.session import new_run_dir
+from mealgrid.session import new_run_dir, shuffles_deleted
 
 # What separates words: space, and the control characters from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,7 +41,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     texts, which take a third less disk with zstd than with Spark's default.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_deleted(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

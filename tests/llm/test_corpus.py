@@ -93,6 +93,26 @@ def test_line_rules_count_pages_with_many_common_lines(spark):
     assert all(got[i].common_lines is None and got[i].kept for i in range(100, 130))
 
 
+def test_line_rules_find_common_lines_without_moving_texts(spark, monkeypatch):
+    """Common lines are looked up where a text lies; a join, for very many of them, finds the same."""
+    texts = [f"menu of the site\n{' '.join(f'w{i}x{k}' for k in range(25))}\n\nMenu  of the site" for i in range(30)]
+    made_up = [(i, t, host) for host in ("h", None, "") for i, t in enumerate([*texts[:30 if host != "" else 9], None, "", "\n"])]
+    df = spark.createDataFrame(made_up, "doc_id long, text string, source string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        looked_up = line_rules.line_rules(df)
+        assert "Exchange" not in looked_up._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(line_rules, "LOOKUP_LINES", 0)
+        joined = line_rules.line_rules(df)
+        in_order = lambda found: sorted(map(str, found.withColumn("common_lines", F.sort_array("common_lines")).collect()))
+        assert in_order(looked_up) == in_order(joined)
+        assert {(r.source, str(r.common_lines)) for r in looked_up.where("kept").collect()} == {
+            ("h", "[0, 3]"), (None, "[0, 3]"), ("", "None")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_repeats_match_brute_force(docs):
     first, expected = {}, []
     texts = sorted({(i, t or "") for i, t, *_ in rows()})
